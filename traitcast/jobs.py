@@ -265,9 +265,20 @@ def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> Dat
     return preds
 
 
+def _model_order(spark, base, traits: list[ph.Trait]) -> list[ph.Trait]:
+    """Traits in model-store order (first model id of each trait); traits without a model last."""
+    first = {r["trait"]: r["m"] for r in read_table(spark, base, "trait_models").groupBy("trait").agg(
+        F.min("model_id").alias("m")).collect()}
+    big = max(first.values(), default=0) + 1
+    return sorted(traits, key=lambda t: (first.get(t.name, big), traits.index(t)))
+
+
 def prediction_table(spark: SparkSession, base: str) -> DataFrame:
-    """Predictions pivoted to one row per sample and one column per trait (written as CSV)."""
-    traits = _traits(spark, base)
+    """Predictions pivoted to one row per sample and one column per trait (written as CSV).
+
+    Trait columns follow the model store's order, so the file layout does not depend on the
+    order of the trait selection."""
+    traits = _model_order(spark, base, _traits(spark, base))
     t = P.prediction_table(_predictions(spark, base), traits)
     from traitcast.session import output_root
     root = output_root(spark)
