@@ -444,3 +444,69 @@ def training_report(spark: SparkSession, base: str) -> DataFrame:
     write_table(R.learning_curves(history, kinds), "learning_curves")
     write_table(R.metric_envelope(history, kinds), "metric_envelope")
     return write_table(R.compare_runs(history, kinds), "compare_runs")
+
+
+# --- training -------------------------------------------------------------------------------------
+
+def _fit(spark, base, traits, height, width, epochs, batch_size, seed, write_run: bool):
+    from traitcast.plans import training as T
+    rows = read_table(spark, base, "phenotype_rows")
+    lines = _lines(spark, base)
+    headers = vcf.vcf_headers(lines)
+    enc = D.encode_traits(spark, rows, traits)
+    samples = vcf.vcf_samples(lines, headers)
+    lab = enc.labels.filter(F.col("label").isNotNull()).select("trait", "row_id", "acid")
+    alignment.check_orphans(alignment.orphans(lab, samples), drop=True)
+    ds = D.split_aligned(spark, D.aligned_labels(enc, samples), traits, seed)
+    ds = write_table(ds.select("trait", "row_id", "acid", "file_name", "sample_idx", "label", "split"), "dataset")
+    geno = write_table(to_genotypes(lines, headers), "genotypes")
+    k = {r["trait"]: r["n"] for r in enc.levels.groupBy("trait").agg(F.count(F.lit(1)).alias("n")).collect()}
+    n_out = {t.name: (1 if t.kind == ph.QUANTITY else max(int(k.get(t.name, 1)), 1)) for t in traits}
+    ep = epochs if isinstance(epochs, dict) else {t.name: int(epochs) for t in traits}
+    hist, heads = T.fit_heads(spark, ds, geno, traits, n_out, height, width, ep, batch_size, seed)
+    models = T.heads_to_models(spark, heads, enc.levels, enc.ranges, panel_id="training_vcf")
+    write_table(models, "models")
+    if write_run:
+        write_table(enc.labels, "labels")
+        write_table(enc.levels, "levels")
+        write_table(enc.ranges, "ranges")
+        write_table(vcf.vcf_variants(lines, headers).select("file_name", "variant_ord", "variant_id"), "variant_list")
+    return hist
+
+
+def fit_quantity_trait(spark: SparkSession, base: str, trait: str = "seed_protein", height: int = 206,
+                       width: int = 206, epochs: int = 5, batch_size: int = 20, seed: int = 42) -> DataFrame:
+    """Fit a linear head to one quantity trait; per-epoch losses, test MSE and r."""
+    traits = [t for t in _traits(spark, base) if t.name == trait and t.kind == ph.QUANTITY]
+    if not traits:
+        raise ValueError(f"{trait!r} is not a configured quantity trait")
+    h = _fit(spark, base, traits, height, width, epochs, batch_size, seed, write_run=False)
+    return h.select("trait", "epoch", "train_loss", "test_loss", "mse", "r")
+
+
+def fit_quality_trait(spark: SparkSession, base: str, trait: str = "flower_color", height: int = 206,
+                      width: int = 206, epochs: int = 5, batch_size: int = 20, seed: int = 42) -> DataFrame:
+    """Fit a linear multi-class head to one quality trait; per-epoch losses and test class metrics."""
+    traits = [t for t in _traits(spark, base) if t.name == trait and t.kind == ph.QUALITY]
+    if not traits:
+        raise ValueError(f"{trait!r} is not a configured quality trait")
+    h = _fit(spark, base, traits, height, width, epochs, batch_size, seed, write_run=False)
+    return h.select("trait", "epoch", "train_loss", "test_loss", "acc", "precision", "recall", "f1")
+
+
+def train_traits(spark: SparkSession, base: str, height: int = 206, width: int = 206, batch_size: int = 20,
+                 seed: int = 42) -> DataFrame:
+    """Train one head per configured trait for its configured epochs; history with save marks.
+
+    Labels, dictionaries, the variant list, the kept models, the history and the best-epoch
+    records are written with the run."""
+    from traitcast.operators.checkpoints import best_rows
+    traits = _traits(spark, base)
+    h = _fit(spark, base, traits, height, width, {t.name: t.epochs for t in traits}, batch_size, seed,
+             write_run=True)
+    h = write_table(h, "train_history")
+    kinds = ph.traits_frame(spark, traits).select("trait", "kind")
+    best = best_rows(h.join(F.broadcast(kinds), "trait").withColumn("_s", E.selection_score()), ["trait"], "_s")
+    write_table(best.drop("_s", "kind"), "train_best_epochs")
+    return h.select("trait", "epoch", "train_loss", "test_loss", "mse", "r", "acc", "precision", "recall", "f1",
+                    "saved")
