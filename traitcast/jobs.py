@@ -510,3 +510,31 @@ def train_traits(spark: SparkSession, base: str, height: int = 206, width: int =
     write_table(best.drop("_s", "kind"), "train_best_epochs")
     return h.select("trait", "epoch", "train_loss", "test_loss", "mse", "r", "acc", "precision", "recall", "f1",
                     "saved")
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def _stream_root(spark, name):
+    from traitcast.session import work_path
+    return work_path(spark, name)
+
+
+def vcf_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the VCF line files of ``base`` into the calls table (and quarantine); returns the calls."""
+    from traitcast.streaming.vcf_ingest import ingest_vcf_stream
+    job = ingest_vcf_stream(spark, base, _stream_root(spark, "vcf_stream"))
+    return job.calls(spark)
+
+
+def eval_stream_history(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the logged outputs of ``base`` into an upserted per-epoch history; returns the history."""
+    from traitcast.streaming.eval_history import follow_eval_outputs
+    job = follow_eval_outputs(spark, base, _kinds(spark, base), _stream_root(spark, "eval_stream"))
+    return job.result(spark)
+
+
+def log_stream_history(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the training-log lines of ``base`` into an upserted history; returns the history."""
+    from traitcast.streaming.log_history import follow_training_logs
+    job = follow_training_logs(spark, base, _kinds(spark, base), _stream_root(spark, "log_stream"))
+    return job.result(spark)
