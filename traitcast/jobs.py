@@ -257,6 +257,8 @@ def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> Dat
     traits = _traits(spark, base)
     preds = write_table(P.predict(to_genotypes(lines, headers), read_table(spark, base, "trait_models"), traits,
                                   batch_size), "predictions")
+    if preds.sparkSession.conf.get("spark.checkpoint.dir", None) is None:
+        preds = preds.persist()
     from traitcast.session import output_root
     root = output_root(spark)
     if root is not None:
@@ -377,10 +379,12 @@ def confusion_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def evaluate_runs(spark: SparkSession, base: str) -> DataFrame:
     """Per-epoch history with save marks and best flags; best records and confusion are written too."""
-    out = E.evaluate_runs(_scored(spark, base))
+    scored = _scored(spark, base).persist()
+    out = E.evaluate_runs(scored)
     history = write_table(out["history"], "history")
     write_table(out["best"], "best_epochs")
     write_table(out["confusion"], "confusion")
+    scored.unpersist()
     return history
 
 

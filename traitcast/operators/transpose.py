@@ -13,14 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitcast.sources.vcf import row_codes, vcf_headers, vcf_samples, vcf_valid_rows
+from traitcast.sources.vcf import row_codes, vcf_body, vcf_headers, vcf_samples
 
 
 def to_genotypes(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Packed genotypes: ``file_name, sample_idx, sample_id, n_variants, codes`` (codes by variant_ord)."""
+    """Packed genotypes: ``file_name, sample_idx, sample_id, n_variants, codes`` (codes by variant_ord).
+
+    Among a file's valid rows, line order is variant order, so codes are sorted by
+    ``line_no`` and the wide variant rows are never shuffled to number them."""
     h = headers if headers is not None else vcf_headers(lines)
-    coded = row_codes(vcf_valid_rows(lines, h))
-    exploded = coded.select("file_name", "variant_ord", F.posexplode("codes").alias("pos", "code"))
+    coded = row_codes(vcf_body(lines, h).filter("valid").withColumnRenamed("line_no", "variant_ord"))
+    # posexplode_outer: the plain generator makes Catalyst re-evaluate the coding lambda in an
+    # inferred "size > 0" filter.
+    exploded = coded.select("file_name", "variant_ord", F.posexplode_outer("codes").alias("pos", "code")).filter(
+        F.col("pos").isNotNull())
     packed = (exploded.groupBy("file_name", (F.col("pos") + 1).cast("int").alias("sample_idx"))
               .agg(F.sort_array(F.collect_list(F.struct("variant_ord", "code"))).alias("cs")))
     packed = packed.select("file_name", "sample_idx", F.transform("cs", lambda s: s["code"]).alias("codes"))

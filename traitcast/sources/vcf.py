@@ -30,14 +30,18 @@ LINE_BLOCK_BITS = 12
 
 
 def vcf_headers(lines: DataFrame) -> DataFrame:
-    """One row per file with a header: ``file_name, header_no, expected, samples``."""
-    first = (lines.filter(~F.col("line").startswith("##"))
-             .groupBy("file_name")
-             .agg(F.min(F.struct("line_no", "line")).alias("h")))
-    fields = F.split(F.col("h.line"), "\t")
+    """One row per file with a header: ``file_name, header_no, expected, samples``.
+
+    The header's line number comes from a narrow hash aggregate; only then is the
+    header text itself fetched by a join, so wide variant lines are never sorted."""
+    header_no = (lines.filter(~F.col("line").startswith("##"))
+                 .groupBy("file_name").agg(F.min("line_no").alias("header_no")))
+    first = lines.join(header_no, (lines["file_name"] == header_no["file_name"])
+                       & (lines["line_no"] == header_no["header_no"]), "left_semi")
+    fields = F.split(F.col("line"), "\t")
     return first.select(
         "file_name",
-        F.col("h.line_no").alias("header_no"),
+        F.col("line_no").alias("header_no"),
         F.size(fields).alias("expected"),
         F.slice(fields, FIXED_FIELDS + 1, 1 << 30).alias("samples"),
     )
@@ -46,8 +50,8 @@ def vcf_headers(lines: DataFrame) -> DataFrame:
 def vcf_samples(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Sample catalogue: ``file_name, sample_idx`` (1-based), ``sample_id`` as written."""
     h = headers if headers is not None else vcf_headers(lines)
-    return h.select("file_name", F.posexplode("samples").alias("pos", "sample_id")).select(
-        "file_name", (F.col("pos") + 1).cast("int").alias("sample_idx"), "sample_id")
+    return h.select("file_name", F.posexplode_outer("samples").alias("pos", "sample_id")).filter(
+        F.col("pos").isNotNull()).select("file_name", (F.col("pos") + 1).cast("int").alias("sample_idx"), "sample_id")
 
 
 def vcf_body(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -100,9 +104,9 @@ def vcf_calls(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     v = vcf_valid_rows(lines, h).join(h.select("file_name", "samples"), "file_name")
     calls = v.select(
         "file_name", "variant_ord", variant_key().alias("variant_id"),
-        F.posexplode(F.arrays_zip(F.col("samples").alias("sample_id"),
-                                  F.slice("fields", FIXED_FIELDS + 1, 1 << 30).alias("gt"))).alias("pos", "c"))
-    return calls.select(
+        F.posexplode_outer(F.arrays_zip(F.col("samples").alias("sample_id"),
+                                        F.slice("fields", FIXED_FIELDS + 1, 1 << 30).alias("gt"))).alias("pos", "c"))
+    return calls.filter(F.col("pos").isNotNull()).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("sample_idx"), F.col("c.sample_id").alias("sample_id"),
         "variant_ord", "variant_id", F.col("c.gt").alias("gt"), genotype_code(F.col("c.gt")).alias("code"))
 
