@@ -17,9 +17,8 @@ def spark():
     from traitcast.session import build_session
     s = build_session("local[4]", shuffle_partitions=8)
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
+    if not s.conf.get("spark.checkpoint.dir", None) and s.sparkContext.getCheckpointDir() is None:
         path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-        s.conf.set("spark.checkpoint.dir", path)
         s.sparkContext.setCheckpointDir(path)
     yield s
     s.stop()

@@ -257,7 +257,8 @@ def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> Dat
     traits = _traits(spark, base)
     preds = write_table(P.predict(to_genotypes(lines, headers), read_table(spark, base, "trait_models"), traits,
                                   batch_size), "predictions")
-    if preds.sparkSession.conf.get("spark.checkpoint.dir", None) is None:
+    from traitcast.session import output_root
+    if output_root(preds.sparkSession) is None:
         preds = preds.persist()
     from traitcast.session import output_root
     root = output_root(spark)

@@ -38,19 +38,28 @@ def build_session(master: str = "local[*]", app: str = "traitcast", shuffle_part
     return builder.getOrCreate()
 
 
+def _shared_folder(spark: SparkSession) -> str | None:
+    path = spark.conf.get(CHECKPOINT_CONF, None)
+    if path:
+        return path.rstrip("/")
+    d = spark.sparkContext.getCheckpointDir()
+    return d.rstrip("/") if d else None
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared working folder of this session (``spark.checkpoint.dir``).
+    """The shared working folder of this session: ``spark.checkpoint.dir``, or the folder set with
+    ``SparkContext.setCheckpointDir``.
 
-    Raises when it is unset: writing intermediate tables to a folder that only
+    Raises when neither is set: writing intermediate tables to a folder that only
     one machine sees would break as soon as a task runs elsewhere."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = _shared_folder(spark)
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a shared folder the whole cluster can read")
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
-    return path.rstrip("/")
+    return path
 
 
 def work_path(spark: SparkSession, name: str) -> str:
@@ -67,8 +76,7 @@ def reliable_checkpoint(df):
 def output_root(spark: SparkSession) -> str | None:
     """The shared working folder when one is configured, else None (result tables are then
     returned without being written)."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    return path.rstrip("/") if path else None
+    return _shared_folder(spark)
 
 
 def write_table(df, name: str):
