@@ -312,7 +312,8 @@ def _scored(spark, base):
 
 def decode_classes(spark: SparkSession, base: str) -> DataFrame:
     """Predicted class index of each logged quality-trait output (first maximum wins)."""
-    o = M.with_kind(M.dedupe_outputs(read_table(spark, base, "eval_outputs")), _kinds(spark, base))
+    o = M.with_kind(M.dedupe_outputs(read_table(spark, base, "eval_outputs"), ["output_id", "run_name", "trait",
+                                                                                 "scores"]), _kinds(spark, base))
     o = o.filter(F.col("kind") == ph.QUALITY)
     return o.select("output_id", "run_name", "trait", argmax(F.col("scores")).alias("pred_idx"))
 
@@ -321,7 +322,8 @@ def denormalize_outputs(spark: SparkSession, base: str) -> DataFrame:
     """Logged quantity outputs and labels mapped back to trait units with the active model's range."""
     a = P.active_models(read_table(spark, base, "trait_models")).filter(F.col("range_min").isNotNull())
     r = F.broadcast(a.select("trait", "range_min", "range_max"))  # one row per stored trait
-    o = M.dedupe_outputs(read_table(spark, base, "eval_outputs")).join(r, "trait")
+    o = M.dedupe_outputs(read_table(spark, base, "eval_outputs"), ["output_id", "trait", "label", "scores"]).join(
+        r, "trait")
     s0 = F.col("scores")[0].cast("double")
     lo, hi = F.col("range_min"), F.col("range_max")
     return o.select("output_id", "trait", F.when(~F.isnan(s0), denormalize(s0, lo, hi)).alias("value"),

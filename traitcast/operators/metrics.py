@@ -28,9 +28,14 @@ from traitcast.sources.phenotypes import QUALITY, QUANTITY
 GROUP = ["run_name", "trait", "epoch"]
 
 
-def dedupe_outputs(outputs: DataFrame) -> DataFrame:
-    """One row per ``output_id`` (copies are identical, so any copy will do)."""
-    return outputs.dropDuplicates(["output_id"])
+SCORED_INPUT = ["output_id", "run_name", "trait", "epoch", "phase", "batch_no", "label", "scores"]
+
+
+def dedupe_outputs(outputs: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per ``output_id``. Copies of an output are identical, so a ``distinct`` over the
+    needed columns removes them; unlike keeping the first row per key it plans as a hash
+    aggregate (no sort of the array-valued rows) and still combines on the map side."""
+    return outputs.select(*(cols or outputs.columns)).distinct()
 
 
 def with_kind(outputs: DataFrame, kinds: DataFrame) -> DataFrame:
@@ -40,13 +45,13 @@ def with_kind(outputs: DataFrame, kinds: DataFrame) -> DataFrame:
 
 def scored_rows(outputs: DataFrame, kinds: DataFrame) -> DataFrame:
     """Deduplicated outputs with ``kind``, ``usable``, ``loss``, ``pred``, ``truth``."""
-    o = with_kind(dedupe_outputs(outputs), kinds)
+    o = with_kind(dedupe_outputs(outputs, SCORED_INPUT), kinds)
     usable = F.col("label").isNotNull() & ~has_nan(F.col("scores"))
     pred_n = F.col("scores")[0].cast("double")
     loss = F.when(F.col("kind") == QUANTITY, smooth_l1(pred_n, F.col("label"))).otherwise(
         cross_entropy(F.col("scores"), F.col("label")))
     return o.select(
-        "output_id", "run_name", "trait", "kind", "epoch", "phase", "batch_no", "acid", "label", "scores",
+        "output_id", "run_name", "trait", "kind", "epoch", "phase", "batch_no", "label", "scores",
         usable.alias("usable"), loss.alias("loss"),
         F.when(F.col("kind") == QUALITY, argmax(F.col("scores"))).alias("pred_idx"),
         pred_n.alias("pred_value"))

@@ -54,32 +54,61 @@ def vcf_samples(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         F.col("pos").isNotNull()).select("file_name", (F.col("pos") + 1).cast("int").alias("sample_idx"), "sample_id")
 
 
+def _after_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    body = lines.join(headers.select("file_name", "header_no", "expected"), "file_name")
+    return body.filter(F.col("line_no") > F.col("header_no"))
+
+
+def field_count(line: F.Column) -> F.Column:
+    """Number of tab-separated fields, counted without splitting the line."""
+    return F.length(line) - F.length(F.translate(line, "\t", "")) + 1
+
+
 def vcf_body(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Lines after each file's header with their fields: ``file_name, line_no,
     fields, n_fields, expected, valid``."""
     h = headers if headers is not None else vcf_headers(lines)
-    body = lines.join(h.select("file_name", "header_no", "expected"), "file_name")
-    body = body.filter(F.col("line_no") > F.col("header_no"))
+    body = _after_header(lines, h)
     fields = F.split(F.col("line"), "\t")
     return body.select(
         "file_name", "line_no", fields.alias("fields"), F.size(fields).alias("n_fields"), "expected",
         (F.size(fields) == F.col("expected")).alias("valid"))
 
 
+def vcf_fixed(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Narrow view of the lines after each header: ``file_name, line_no, n_fields, expected, valid,
+    fixed`` where ``fixed`` holds the nine fixed fields (the sample calls are not split)."""
+    h = headers if headers is not None else vcf_headers(lines)
+    body = _after_header(lines, h)
+    n = field_count(F.col("line"))
+    return body.select("file_name", "line_no", n.alias("n_fields"), "expected", (n == F.col("expected")).alias("valid"),
+                       F.slice(F.split(F.col("line"), "\t", FIXED_FIELDS + 1), 1, FIXED_FIELDS).alias("fixed"))
+
+
+def variant_ordinals(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """``file_name, line_no, variant_ord`` of each valid row, ranked on the narrow line keys."""
+    v = vcf_fixed(lines, headers).filter("valid").select("file_name", "line_no")
+    v = ordinal(v, ["file_name"], ["line_no"], block=F.shiftright(F.col("line_no"), LINE_BLOCK_BITS),
+                name="variant_ord")
+    return v.withColumn("variant_ord", F.col("variant_ord").cast("int"))
+
+
 def vcf_quarantine(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Variant rows whose field count differs from the header's."""
-    b = vcf_body(lines, headers)
+    b = vcf_fixed(lines, headers)
     return b.filter(~F.col("valid")).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), F.col("n_fields").cast("int").alias("n_fields"),
-        F.col("expected").cast("int").alias("expected"), F.col("fields")[0].alias("chrom"))
+        F.col("expected").cast("int").alias("expected"), F.col("fixed")[0].alias("chrom"))
 
 
 def vcf_valid_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Valid variant rows with ``variant_ord``: ``file_name, line_no, variant_ord, fields, expected``."""
-    b = vcf_body(lines, headers).filter("valid").drop("valid", "n_fields")
-    b = ordinal(b, ["file_name"], ["line_no"], block=F.shiftright(F.col("line_no"), LINE_BLOCK_BITS),
-                name="variant_ord")
-    return b.withColumn("variant_ord", F.col("variant_ord").cast("int"))
+    """Valid variant rows with ``variant_ord``: ``file_name, line_no, variant_ord, fields, expected``.
+
+    Rows are numbered on the narrow line keys and the numbers joined back, so the
+    wide rows move at most once (not at all when the key table is broadcast)."""
+    h = headers if headers is not None else vcf_headers(lines)
+    b = vcf_body(lines, h).filter("valid").drop("valid", "n_fields")
+    return b.join(variant_ordinals(lines, h), ["file_name", "line_no"])
 
 
 def variant_key(fields: str = "fields") -> F.Column:
@@ -89,7 +118,9 @@ def variant_key(fields: str = "fields") -> F.Column:
 
 def vcf_variants(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Variant catalogue: the valid rows in file order with their key and fixed fields."""
-    v = vcf_valid_rows(lines, headers)
+    h = headers if headers is not None else vcf_headers(lines)
+    v = vcf_fixed(lines, h).filter("valid").join(variant_ordinals(lines, h), ["file_name", "line_no"])
+    v = v.withColumnRenamed("fixed", "fields")
     f = F.col("fields")
     return v.select(
         "file_name", "variant_ord", F.col("line_no").cast("int").alias("line_no"),
