@@ -62,7 +62,10 @@ def vcf_quarantine(spark: SparkSession, base: str) -> DataFrame:
 
 def vcf_calls(spark: SparkSession, base: str) -> DataFrame:
     """One coded call per valid row and sample, written as the calls table."""
-    c = vcf.vcf_calls(_lines(spark, base)).select("file_name", "sample_id", "variant_ord", "variant_id", "gt", "code")
+    lines = _lines(spark, base)
+    headers = vcf.vcf_headers(lines)
+    write_table(vcf.vcf_quarantine(lines, headers), "quarantine")
+    c = vcf.vcf_calls(lines, headers).select("file_name", "sample_id", "variant_ord", "variant_id", "gt", "code")
     return write_table(c, "calls")
 
 
@@ -118,8 +121,11 @@ def _encoded(spark, base):
 
 
 def phenotype_values(spark: SparkSession, base: str) -> DataFrame:
-    """One parsed value per sheet row and configured trait, with its status."""
-    return _values(spark, base)
+    """One parsed value per sheet row and configured trait, with its status; numeric texts that
+    do not parse are reported with their row and trait in the invalid-values table."""
+    v = _values(spark, base)
+    write_table(ph.invalid_values(v), "invalid_values")
+    return v
 
 
 def level_dictionary(spark: SparkSession, base: str) -> DataFrame:
@@ -194,9 +200,15 @@ def stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFram
 
 
 def build_training_set(spark: SparkSession, base: str, seed: int = 42, drop_orphans: bool = True) -> DataFrame:
-    """Each trait's aligned, labelled, split rows, written as the dataset table."""
-    ds = D.build_training_set(spark, read_table(spark, base, "phenotype_rows"), _lines(spark, base),
-                              _traits(spark, base), seed, drop_orphans)
+    """Each trait's aligned, labelled, split rows, written as the dataset table.
+
+    Labelled accessions without genotypes are written to the orphans table first; the job
+    fails on them unless ``drop_orphans`` (the stored sheets are known to hold such rows)."""
+    rows, lines, traits = read_table(spark, base, "phenotype_rows"), _lines(spark, base), _traits(spark, base)
+    enc = D.encode_traits(spark, rows, traits)
+    lab = enc.labels.filter(F.col("label").isNotNull()).select("trait", "row_id", "acid")
+    write_table(alignment.orphans(lab, vcf.vcf_samples(lines)), "orphans")
+    ds = D.build_training_set(spark, rows, lines, traits, seed, drop_orphans)
     return write_table(ds, "dataset")
 
 
@@ -226,7 +238,7 @@ def active_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def resolve_traits(spark: SparkSession, base: str, names: list[str] | None = None,
-                   skip_unknown: bool = True) -> DataFrame:
+                   skip_unknown: bool = False) -> DataFrame:
     """Requested trait names routed to their model kind; unknown names fail unless skipped."""
     names = names if names is not None else [t.name for t in _traits(spark, base)]
     r = P.resolve_traits(spark, read_table(spark, base, "trait_models"), names)
@@ -470,9 +482,11 @@ def _fit(spark, base, traits, height, width, epochs, batch_size, seed, write_run
     k = {r["trait"]: r["n"] for r in enc.levels.groupBy("trait").agg(F.count(F.lit(1)).alias("n")).collect()}
     n_out = {t.name: (1 if t.kind == ph.QUANTITY else max(int(k.get(t.name, 1)), 1)) for t in traits}
     ep = epochs if isinstance(epochs, dict) else {t.name: int(epochs) for t in traits}
-    hist, heads = T.fit_heads(spark, ds, geno, traits, n_out, height, width, ep, batch_size, seed)
+    hist, heads, confusion = T.fit_heads(spark, ds, geno, traits, n_out, height, width, ep, batch_size, seed)
     models = T.heads_to_models(spark, heads, enc.levels, enc.ranges, panel_id="training_vcf")
     write_table(models, "models")
+    if confusion is not None:
+        write_table(confusion, "train_confusion")
     if write_run:
         write_table(enc.labels, "labels")
         write_table(enc.levels, "levels")

@@ -1,0 +1,42 @@
+"""The model store and the trait dictionaries as Parquet tables.
+
+Models are stored one row per model version, partitioned by trait, with their
+dictionaries (levels for quality traits, range for quantity traits) on the same
+row, so prediction never pairs a model with another run's dictionary.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def write_models(models: DataFrame, path: str) -> None:
+    """Append model rows (the ``trait_models`` shape) to the store at ``path``, partitioned by trait."""
+    models.write.mode("append").partitionBy("trait").parquet(path)
+
+
+def read_models(spark: SparkSession, path: str, traits: list[str] | None = None) -> DataFrame:
+    """Model rows of the store, optionally only those of ``traits`` (pruned by partition)."""
+    m = spark.read.parquet(path)
+    return m.filter(F.col("trait").isin(traits)) if traits else m
+
+
+def write_dictionaries(levels: DataFrame, ranges: DataFrame, path: str) -> None:
+    """Store the level and range dictionaries of a training run."""
+    levels.write.mode("overwrite").parquet(f"{path}/levels")
+    ranges.write.mode("overwrite").parquet(f"{path}/ranges")
+
+
+def read_dictionaries(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """``(levels, ranges)`` of a stored training run."""
+    return spark.read.parquet(f"{path}/levels"), spark.read.parquet(f"{path}/ranges")
+
+
+def dictionaries_from_models(models: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Level and range dictionaries carried by model rows (one per trait and version)."""
+    levels = models.filter(F.col("levels").isNotNull()).select(
+        "trait", "version", F.posexplode("levels").alias("level_idx", "level"))
+    ranges = models.filter(F.col("range_min").isNotNull()).select(
+        "trait", "version", F.col("range_min").alias("min"), F.col("range_max").alias("max"))
+    return levels, ranges
