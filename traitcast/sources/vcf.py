@@ -149,3 +149,11 @@ def row_codes(valid_rows: DataFrame) -> DataFrame:
     byte per call instead of the call text."""
     lam = f"transform(slice(fields, {FIXED_FIELDS + 1}, {1 << 30}), g -> {genotype_code_sql('g')})"
     return valid_rows.select("file_name", "variant_ord", F.expr(lam).alias("codes"))
+
+
+def read_vcf(spark, path) -> DataFrame:
+    """Read VCF files from disk as line-numbered text (``line_id, file_name, line_no, line``), the
+    input every function of this module takes. Large files are split across tasks; line order
+    is recovered from the scan."""
+    from traitcast.sources.text import read_text_lines
+    return read_text_lines(spark, path)
