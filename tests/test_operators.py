@@ -124,3 +124,14 @@ def test_ordinal_equals_row_number(spark):
 def test_min_max_scale_empty_range(spark):
     df = spark.createDataFrame([(5.0, 5.0, 5.0)], "x double, lo double, hi double")
     assert df.select(min_max_scale(F.col("x"), F.col("lo"), F.col("hi"))).first()[0] is None
+
+
+def test_cumulative_sum_equals_window(spark):
+    from pyspark.sql import Window
+    from traitcast.operators.ordinal import cumulative_sum
+    df = spark.range(0, 5000).select((F.col("id") % 4).alias("g"), F.col("id").alias("o"),
+                                     (F.col("id") % 7).alias("v"))
+    got = cumulative_sum(df, ["g"], "o", ["v"], block=F.shiftright(F.col("o"), 5))
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("g", "o", F.sum("v").over(w).alias("v"))
+    assert got.select("g", "o", "v").exceptAll(want).count() == 0 and got.count() == 5000

@@ -23,6 +23,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traitcast.functions.scores import argmax, cross_entropy, has_nan, smooth_l1
+from traitcast.operators.ordinal import cumulative_sum
+
+# Batches per block when taking running sums over batch numbers.
+BATCH_BLOCK_BITS = 10
 from traitcast.sources.phenotypes import QUALITY, QUANTITY
 
 GROUP = ["run_name", "trait", "epoch"]
@@ -135,13 +139,13 @@ def prefix_class_metrics(scored: DataFrame) -> DataFrame:
     classes = cc.select(*GROUP, "class").distinct()
     grid = per_batch.select(*bkeys).join(classes, GROUP)
     g = grid.join(cc, bkeys + ["class"], "left").fillna(0, ["tp", "fp", "fn"])
-    run = Window.partitionBy(*GROUP, "class").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
-    g = g.select(*bkeys, "class", *[F.sum(c).over(run).alias(c) for c in ("tp", "fp", "fn")])
+    block = F.shiftright(F.col("batch_no"), BATCH_BLOCK_BITS)
+    g = cumulative_sum(g, GROUP + ["class"], "batch_no", ["tp", "fp", "fn"], block)
     g = g.filter(F.col("tp") + F.col("fp") + F.col("fn") > 0)
     p, r, f1 = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
     macro = g.groupBy(*bkeys).agg(F.avg(p).alias("p"), F.avg(r).alias("r"), F.avg(f1).alias("f1"))
-    brun = Window.partitionBy(*GROUP).orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
-    accs = per_batch.select(*bkeys, (F.sum("ok").over(brun) / F.sum("n").over(brun)).alias("acc"))
+    cum = cumulative_sum(per_batch.select(*bkeys, "ok", "n"), GROUP, "batch_no", ["ok", "n"], block)
+    accs = cum.select(*bkeys, (F.col("ok") / F.col("n")).alias("acc"))
     k = accs.join(macro, bkeys, "left")
     return k.groupBy(*GROUP).agg(F.avg("acc").alias("acc"), F.avg("p").alias("precision"),
                                  F.avg("r").alias("recall"), F.avg("f1").alias("f1"))

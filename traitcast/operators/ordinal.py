@@ -45,3 +45,24 @@ def ordinal(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str |
     ranked = blk.withColumn("_r", F.row_number().over(Window.partitionBy(*group_cols, "_blk").orderBy(*order_cols)))
     out = ranked.join(offsets, on=group_cols + ["_blk"], how="inner")
     return out.withColumn(name, (F.col("_off") + F.col("_r")).cast("long")).drop("_blk", "_r", "_off")
+
+
+def cumulative_sum(df: DataFrame, group_cols: Sequence[str], order_col: str, value_cols: Sequence[str],
+                   block: Column) -> DataFrame:
+    """Replace ``value_cols`` by their running sums within ``group_cols`` in ``order_col`` order
+    (rows up to and including the current one), with the same block scheme as ``ordinal``:
+    per-block totals become offsets over the small block table, and running sums are taken
+    within blocks only. ``order_col`` must be unique within a group."""
+    group_cols = list(group_cols)
+    value_cols = list(value_cols)
+    blk = df.withColumn("_blk", block)
+    totals = blk.groupBy(*group_cols, "_blk").agg(*[F.sum(c).alias(f"_t_{c}") for c in value_cols])
+    before = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group_cols, "_blk",
+                            *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in value_cols])
+    inside = Window.partitionBy(*group_cols, "_blk").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    run = blk.select(*[c for c in blk.columns if c not in value_cols],
+                     *[F.sum(c).over(inside).alias(c) for c in value_cols])
+    out = run.join(offsets, group_cols + ["_blk"])
+    return out.select(*[c for c in df.columns if c not in value_cols],
+                      *[(F.col(c) + F.col(f"_o_{c}")).alias(c) for c in value_cols])
