@@ -91,3 +91,36 @@ def write_table(df, name: str):
     path = f"{root}/traitcast/{name}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``traitcast`` importable in Python workers, for the jobs that run NumPy in tasks.
+
+    The package is zipped once per Spark application into the shared folder and added with
+    ``addPyFile``; without a shared folder the package must already be installed on the workers."""
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    root = output_root(spark)
+    if root is None:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = f"{root}/traitcast/pkg-{uuid.uuid4().hex[:12]}.zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for d, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)
