@@ -2,8 +2,9 @@
 
 Deliveries of logged outputs may overlap and may be re-sent after a restart.
 ``merge_outputs`` appends only the rows whose ``output_id`` is not yet in the
-table (an anti-join on the key column alone, so only that column of the table
-is read). Spark's file commit protocol makes an append visible only once it
+table. The table is partitioned by ``run_name`` (an output belongs to one run),
+so the anti-join reads only the key column of the runs present in the
+delivery: dynamic partition pruning skips every other run. Spark's file commit protocol makes an append visible only once it
 has fully committed, so a merge interrupted part-way leaves the table as it
 was, and running the same merge again adds nothing: the merge is idempotent.
 """
@@ -16,6 +17,13 @@ from traitcast.session import output_root
 
 OUTPUT_COLUMNS = ["output_id", "run_name", "trait", "epoch", "phase", "batch_no", "acid", "label", "scores",
                   "logged_at"]
+OUTPUTS_SCHEMA = ("output_id bigint, run_name string, trait string, epoch int, phase string, batch_no int, "
+                  "acid string, label double, scores array<float>, logged_at timestamp")
+
+
+def read_outputs(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean outputs table with its declared schema (the run partition column stays text)."""
+    return spark.read.schema(OUTPUTS_SCHEMA).parquet(table_path).select(*OUTPUT_COLUMNS)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -30,13 +38,13 @@ def merge_outputs(spark: SparkSession, batch: DataFrame, table_path: str) -> int
     """Merge one delivery into the outputs table at ``table_path``; returns the rows added."""
     new = batch.select(*OUTPUT_COLUMNS).dropDuplicates(["output_id"])
     if _exists(spark, table_path):
-        have = spark.read.parquet(table_path).select("output_id")
-        new = new.join(have, "output_id", "left_anti")
+        have = read_outputs(spark, table_path).select("run_name", "output_id")
+        new = new.join(have, ["run_name", "output_id"], "left_anti")
     new = new.cache()
     try:
         n = new.count()
         if n:
-            new.write.mode("append").parquet(table_path)
+            new.write.mode("append").partitionBy("run_name").parquet(table_path)
     finally:
         new.unpersist()
     return n
@@ -51,4 +59,4 @@ def merge_outputs_job(spark: SparkSession, outputs: DataFrame) -> DataFrame:
     import uuid
     path = f"{root}/traitcast/outputs-{uuid.uuid4().hex[:12]}"
     merge_outputs(spark, outputs, path)
-    return spark.read.parquet(path)
+    return read_outputs(spark, path)

@@ -1,11 +1,14 @@
 """Keep the per-epoch training history current while runs are still logging outputs.
 
 Each micro-batch merges its rows into the clean outputs table (an anti-join on
-``output_id``: a row logged twice counts once, even across micro-batches),
-then recomputes the history of the runs it touched from the clean table (late
-rows update their epoch; save marks and the best epoch depend on the whole
-run) and replaces those runs' rows in the history table. The history table is
-versioned by batch id, so a re-run batch or a restart never double counts.
+``output_id`` within the runs of the batch: a row logged twice counts once,
+even across micro-batches). Epoch metrics depend only on the rows of their
+epoch, so only the (run, trait, epoch) keys the batch touched are recomputed,
+reading just those runs' partitions of the clean table; late rows update their
+epoch instead of being dropped. The per-epoch metrics table is small (one row
+per epoch), so save marks and best epochs are re-derived from it every batch.
+Tables are versioned by batch id, so a re-run batch or a restart never double
+counts.
 """
 
 from __future__ import annotations
@@ -14,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traitcast.operators import metrics as M
-from traitcast.plans.evaluate import evaluate_runs
-from traitcast.plans.outputs import OUTPUT_COLUMNS, merge_outputs
+from traitcast.plans.evaluate import epoch_history, mark_history
+from traitcast.plans.outputs import OUTPUT_COLUMNS, OUTPUTS_SCHEMA, _exists, merge_outputs, read_outputs
 from traitcast.streaming.state import VersionedTable, run_available, table_stream
 
-OUTPUTS_SCHEMA = ("output_id bigint, run_name string, trait string, epoch int, phase string, batch_no int, "
-                  "acid string, label double, scores array<float>, logged_at timestamp")
+EPOCHS_SCHEMA = ("run_name string, trait string, kind string, epoch int, train_loss double, test_loss double, "
+                 "mse double, r double, acc double, precision double, recall double, f1 double")
 HISTORY_SCHEMA = ("run_name string, trait string, epoch int, train_loss double, test_loss double, mse double, "
                   "r double, acc double, precision double, recall double, f1 double, saved boolean, is_best boolean")
 
@@ -29,24 +32,23 @@ class EvalHistory:
         self.root = root.rstrip("/")
         self.kinds = kinds
         self.outputs_path = f"{self.root}/outputs"
+        self.epochs = VersionedTable(f"{self.root}/epochs", EPOCHS_SCHEMA)
         self.history = VersionedTable(f"{self.root}/history", HISTORY_SCHEMA)
 
     def step(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*OUTPUT_COLUMNS).persist()
         merge_outputs(spark, batch, self.outputs_path)
-        touched = batch.select("run_name", "trait").distinct()
-        prev = self.history.read_before(spark, batch_id)
-        try:
-            clean = spark.read.parquet(self.outputs_path)
-        except Exception:  # nothing merged yet: no outputs table
-            batch.unpersist()
-            self.history.write(prev, batch_id)
-            return
-        runs = clean.join(F.broadcast(touched), ["run_name", "trait"])  # runs touched by one micro-batch
-        fresh = evaluate_runs(M.scored_rows(runs, self.kinds))["history"]
-        kept = prev.join(touched, ["run_name", "trait"], "left_anti")
-        self.history.write(kept.unionByName(fresh), batch_id)
+        prev = self.epochs.read_before(spark, batch_id)
+        if _exists(spark, self.outputs_path):
+            touched = batch.select("run_name", "trait", "epoch").distinct()
+            rows = read_outputs(spark, self.outputs_path).join(touched, ["run_name", "trait", "epoch"])
+            fresh = epoch_history(M.scored_rows(rows, self.kinds))
+            epochs = prev.join(touched, ["run_name", "trait", "epoch"], "left_anti").unionByName(fresh)
+        else:
+            epochs = prev
+        epochs = self.epochs.write(epochs, batch_id)
+        self.history.write(mark_history(epochs)[0], batch_id)
         batch.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
