@@ -26,5 +26,5 @@ def cross_entropy(scores: Column, label: Column) -> Column:
     """``ln(sum_k exp(s_k)) - s[label]`` with a max shift for stability; null for a label outside the vector."""
     m = F.array_max(scores).cast("double")
     lse = m + F.log(F.aggregate(scores, F.lit(0.0).cast("double"), lambda acc, x: acc + F.exp(x.cast("double") - m)))
-    picked = F.try_element_at(scores, (label.cast("int") + 1)).cast("double")
+    picked = F.try_element_at(scores, (label.try_cast("int") + 1)).cast("double")
     return lse - picked

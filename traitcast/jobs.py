@@ -194,7 +194,7 @@ def random_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
 
 def stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Seeded split of each quality trait's aligned rows with exact per-class quotas."""
-    a = _aligned(spark, base).filter(F.col("kind") == ph.QUALITY).withColumn("class", F.col("label").cast("int"))
+    a = _aligned(spark, base).filter(F.col("kind") == ph.QUALITY).withColumn("class", F.col("label").try_cast("int"))
     fr = ph.traits_frame(spark, _traits(spark, base))
     return splits.stratified_split(a, fr, seed).select("trait", "row_id", "class", "split")
 
@@ -262,16 +262,20 @@ def _predictions(spark, base, batch_size=256):
 def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> DataFrame:
     """Every configured trait predicted for every genotyped sample; the CSV result file is written."""
     lines = _lines(spark, base)
-    headers = vcf.vcf_headers(lines)
-    write_table(vcf.vcf_quarantine(lines, headers), "quarantine")
-    write_table(P.panel_agreement(vcf.vcf_variants(lines, headers), read_table(spark, base, "panel_variants")),
+    headers = vcf.vcf_headers(lines).persist()  # one row per file, reused by every step below
+    fixed = vcf.vcf_fixed(lines, headers).persist()  # narrow: fixed fields and widths only
+    write_table(vcf.vcf_quarantine(lines, headers, fixed), "quarantine")
+    write_table(P.panel_agreement(vcf.vcf_variants(lines, headers, fixed), read_table(spark, base, "panel_variants")),
                 "panel_agreement")
+    fixed.unpersist()
     traits = _traits(spark, base)
     preds = write_table(P.predict(to_genotypes(lines, headers), read_table(spark, base, "trait_models"), traits,
                                   batch_size), "predictions")
     from traitcast.session import output_root
     if output_root(preds.sparkSession) is None:
         preds = preds.persist()
+    else:
+        headers.unpersist()
     from traitcast.session import output_root
     root = output_root(spark)
     if root is not None:
@@ -336,7 +340,7 @@ def denormalize_outputs(spark: SparkSession, base: str) -> DataFrame:
     r = F.broadcast(a.select("trait", "range_min", "range_max"))  # one row per stored trait
     o = M.dedupe_outputs(read_table(spark, base, "eval_outputs"), ["output_id", "trait", "label", "scores"]).join(
         r, "trait")
-    s0 = F.col("scores")[0].cast("double")
+    s0 = F.get(F.col("scores"), 0).cast("double")
     lo, hi = F.col("range_min"), F.col("range_max")
     return o.select("output_id", "trait", F.when(~F.isnan(s0), denormalize(s0, lo, hi)).alias("value"),
                     denormalize(F.col("label"), lo, hi).alias("truth"))

@@ -51,7 +51,7 @@ def scored_rows(outputs: DataFrame, kinds: DataFrame) -> DataFrame:
     """Deduplicated outputs with ``kind``, ``usable``, ``loss``, ``pred``, ``truth``."""
     o = with_kind(dedupe_outputs(outputs, SCORED_INPUT), kinds)
     usable = F.col("label").isNotNull() & ~has_nan(F.col("scores"))
-    pred_n = F.col("scores")[0].cast("double")
+    pred_n = F.get(F.col("scores"), 0).cast("double")
     loss = F.when(F.col("kind") == QUANTITY, smooth_l1(pred_n, F.col("label"))).otherwise(
         cross_entropy(F.col("scores"), F.col("label")))
     return o.select(
@@ -85,7 +85,7 @@ def class_pairs(scored: DataFrame) -> DataFrame:
     """Counts of (truth, pred) over usable test rows of quality traits: ``run_name, trait, epoch,
     batch_no, truth, pred, k``."""
     u = scored.filter("usable AND phase = 'test'").filter(F.col("kind") == QUALITY)
-    return u.groupBy(*GROUP, "batch_no", F.col("label").cast("int").alias("truth"),
+    return u.groupBy(*GROUP, "batch_no", F.col("label").try_cast("int").alias("truth"),
                      F.col("pred_idx").alias("pred")).agg(F.count(F.lit(1)).alias("k"))
 
 

@@ -54,7 +54,7 @@ def split_aligned(spark: SparkSession, aligned: DataFrame, traits: list[Trait],
     """Random split for quantity traits, stratified split (class = level index) for quality traits."""
     fr = traits_frame(spark, traits)
     n = aligned.filter(F.col("kind") == QUANTITY)
-    p = aligned.filter(F.col("kind") == QUALITY).withColumn("class", F.col("label").cast("int"))
+    p = aligned.filter(F.col("kind") == QUALITY).withColumn("class", F.col("label").try_cast("int"))
     sn = splits.random_split(n, fr, seed).withColumn("class", F.lit(None).cast("int"))
     sp = splits.stratified_split(p, fr, seed)
     return sn.unionByName(sp)

@@ -60,7 +60,7 @@ def log_history(lines: DataFrame, kinds: DataFrame) -> DataFrame:
                    block=F.shiftright(F.col("line_no"), LINE_BLOCK_BITS), name="epoch")
 
     def num(i):
-        x = F.col("v")[i]
+        x = F.get(F.col("v"), i)
         return F.when(F.lower(x) == "nan", F.lit(None)).otherwise(x.cast("double"))
 
     is_n = F.col("kind") == QUANTITY

@@ -85,20 +85,25 @@ def vcf_fixed(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
                        F.slice(F.split(F.col("line"), "\t", FIXED_FIELDS + 1), 1, FIXED_FIELDS).alias("fixed"))
 
 
-def variant_ordinals(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """``file_name, line_no, variant_ord`` of each valid row, ranked on the narrow line keys."""
-    v = vcf_fixed(lines, headers).filter("valid").select("file_name", "line_no")
+def variant_ordinals(lines: DataFrame, headers: DataFrame | None = None, fixed: DataFrame | None = None
+                     ) -> DataFrame:
+    """``file_name, line_no, variant_ord`` of each valid row, ranked on the narrow line keys.
+
+    ``fixed`` may pass a (persisted) ``vcf_fixed`` result to reuse."""
+    f = fixed if fixed is not None else vcf_fixed(lines, headers)
+    v = f.filter("valid").select("file_name", "line_no")
     v = ordinal(v, ["file_name"], ["line_no"], block=F.shiftright(F.col("line_no"), LINE_BLOCK_BITS),
                 name="variant_ord")
     return v.withColumn("variant_ord", F.col("variant_ord").cast("int"))
 
 
-def vcf_quarantine(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def vcf_quarantine(lines: DataFrame, headers: DataFrame | None = None, fixed: DataFrame | None = None
+                   ) -> DataFrame:
     """Variant rows whose field count differs from the header's."""
-    b = vcf_fixed(lines, headers)
+    b = fixed if fixed is not None else vcf_fixed(lines, headers)
     return b.filter(~F.col("valid")).select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), F.col("n_fields").cast("int").alias("n_fields"),
-        F.col("expected").cast("int").alias("expected"), F.col("fixed")[0].alias("chrom"))
+        F.col("expected").cast("int").alias("expected"), F.get(F.col("fixed"), 0).alias("chrom"))
 
 
 def vcf_valid_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
@@ -113,19 +118,21 @@ def vcf_valid_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
 
 def variant_key(fields: str = "fields") -> F.Column:
     """``CHROM_POS`` as written in the row."""
-    return F.concat_ws("_", F.col(fields)[0], F.col(fields)[1])
+    return F.concat_ws("_", F.get(F.col(fields), 0), F.get(F.col(fields), 1))
 
 
-def vcf_variants(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def vcf_variants(lines: DataFrame, headers: DataFrame | None = None, fixed: DataFrame | None = None
+                 ) -> DataFrame:
     """Variant catalogue: the valid rows in file order with their key and fixed fields."""
     h = headers if headers is not None else vcf_headers(lines)
-    v = vcf_fixed(lines, h).filter("valid").join(variant_ordinals(lines, h), ["file_name", "line_no"])
+    fx = fixed if fixed is not None else vcf_fixed(lines, h)
+    v = fx.filter("valid").join(variant_ordinals(lines, h, fx), ["file_name", "line_no"])
     v = v.withColumnRenamed("fixed", "fields")
     f = F.col("fields")
     return v.select(
         "file_name", "variant_ord", F.col("line_no").cast("int").alias("line_no"),
-        f[0].alias("chrom"), f[1].try_cast("bigint").alias("pos"), variant_key().alias("variant_id"),
-        f[3].alias("ref"), f[4].alias("alt"), f[6].alias("filter"), f[8].alias("format"))
+        F.get(f, 0).alias("chrom"), F.get(f, 1).try_cast("bigint").alias("pos"), variant_key().alias("variant_id"),
+        F.get(f, 3).alias("ref"), F.get(f, 4).alias("alt"), F.get(f, 6).alias("filter"), F.get(f, 8).alias("format"))
 
 
 def vcf_calls(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:

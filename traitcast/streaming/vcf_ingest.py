@@ -73,7 +73,7 @@ class VcfIngest:
         valid = ordinal(valid, ["file_name"], ["line_no"], block=_block(), name="_v")
         valid = valid.withColumn("variant_ord", (F.col("n_valid") + F.col("_v")).cast("int"))
         calls = valid.select(
-            "file_name", "variant_ord", F.concat_ws("_", F.col("fields")[0], F.col("fields")[1]).alias("variant_id"),
+            "file_name", "variant_ord", F.concat_ws("_", F.get(F.col("fields"), 0), F.get(F.col("fields"), 1)).alias("variant_id"),
             F.explode(F.arrays_zip(F.col("samples").alias("sample_id"),
                                    F.slice("fields", FIXED_FIELDS + 1, 1 << 30).alias("gt"))).alias("c"))
         calls = calls.select("file_name", F.col("c.sample_id").alias("sample_id"), "variant_ord", "variant_id",
@@ -81,7 +81,7 @@ class VcfIngest:
         calls.write.mode("overwrite").parquet(f"{self.calls_path}/batch={batch_id}")
         bad = body.filter(F.size("fields") != F.col("expected")).select(
             "file_name", F.col("line_no").cast("int"), F.size("fields").cast("int").alias("n_fields"),
-            F.col("expected").cast("int"), F.col("fields")[0].alias("chrom"))
+            F.col("expected").cast("int"), F.get(F.col("fields"), 0).alias("chrom"))
         bad.write.mode("overwrite").parquet(f"{self.quarantine_path}/batch={batch_id}")
         # Progress: emitted_through moves to the end of the ready run only for files with a header.
         moved = rows.groupBy("file_name").agg(F.max("line_no").alias("through"))
