@@ -14,7 +14,6 @@ counts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from traitcast.operators import metrics as M
 from traitcast.plans.evaluate import epoch_history, mark_history

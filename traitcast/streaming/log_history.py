@@ -11,7 +11,6 @@ duplicated. The tables are versioned by batch id for restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from traitcast.sources.logs import log_history
 from traitcast.streaming.state import VersionedTable, run_available, table_stream
