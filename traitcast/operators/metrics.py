@@ -47,9 +47,12 @@ def with_kind(outputs: DataFrame, kinds: DataFrame) -> DataFrame:
     return outputs.join(F.broadcast(kinds.select("trait", "kind")), "trait")
 
 
-def scored_rows(outputs: DataFrame, kinds: DataFrame) -> DataFrame:
-    """Deduplicated outputs with ``kind``, ``usable``, ``loss``, ``pred``, ``truth``."""
-    o = with_kind(dedupe_outputs(outputs, SCORED_INPUT), kinds)
+def scored_rows(outputs: DataFrame, kinds: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Deduplicated outputs with ``kind``, ``usable``, ``loss``, ``pred``, ``truth``.
+
+    ``dedupe=False`` skips the repeat removal for outputs known to be unique."""
+    base = dedupe_outputs(outputs, SCORED_INPUT) if dedupe else outputs.select(*SCORED_INPUT)
+    o = with_kind(base, kinds)
     usable = F.col("label").isNotNull() & ~has_nan(F.col("scores"))
     pred_n = F.get(F.col("scores"), 0).cast("double")
     loss = F.when(F.col("kind") == QUANTITY, smooth_l1(pred_n, F.col("label"))).otherwise(
