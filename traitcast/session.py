@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "traitcast", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app: str = "traitcast", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None, driver_memory: str = "16g") -> SparkSession:
     """A session configured the way the jobs expect: AQE on (runtime broadcast
     decisions, partition coalescing and skew-join splitting), UTC time, Arrow
@@ -24,7 +24,6 @@ def build_session(master: str = "local[*]", app: str = "traitcast", shuffle_part
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -33,6 +32,8 @@ def build_session(master: str = "local[*]", app: str = "traitcast", shuffle_part
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     return builder.getOrCreate()
@@ -93,29 +94,24 @@ def write_table(df, name: str):
     return spark.read.parquet(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make ``traitcast`` importable in Python workers, for the jobs that run NumPy in tasks.
 
-    The package is zipped once per Spark application into the shared folder and added with
-    ``addPyFile``; without a shared folder the package must already be installed on the workers."""
+    The package is zipped once per Spark application into a temporary folder of the driver, from where
+    ``addPyFile`` has Spark distribute it to every executor."""
     import os
+    import tempfile
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = sc.applicationId
     if key in _SHIPPED:
         return
-    root = output_root(spark)
-    if root is None:
-        return
     pkg = os.path.dirname(os.path.abspath(__file__))
-    target = f"{root}/traitcast/pkg-{uuid.uuid4().hex[:12]}.zip"
-    if target.startswith("file:"):
-        target = target[len("file:"):]
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="traitcast-"), f"traitcast-{uuid.uuid4().hex[:12]}.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
         for d, _, files in os.walk(pkg):
             for f in files:
