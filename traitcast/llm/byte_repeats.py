@@ -63,12 +63,19 @@ class ByteScheme(Scheme):
         return at[:-1], at[1:]
 
     def keys(self, data, starts, ends):
-        low = piece_hashes(np.frombuffer(data, np.uint8), PIECE)
-        span, done = self.width - PIECE + 1, 1
-        while done * 2 <= span:
-            low = np.minimum(low[:-done], low[done:])
-            done *= 2
-        return np.minimum(low[:len(low) - span + done], low[span - done:]) if span > done else low
+        raw = np.frombuffer(data, np.uint8)
+        out = np.zeros(len(raw) - self.width + 1, np.uint64)
+        step = _CHUNK // 4
+        for at in range(0, len(out), step):
+            low = piece_hashes(raw[at:at + step + self.width - 1], PIECE)
+            span, done = self.width - PIECE + 1, 1
+            while done * 2 <= span:
+                low = np.minimum(low[:-done], low[done:])
+                done *= 2
+            if span > done:
+                low = np.minimum(low[:done - span], low[span - done:])
+            out[at:at + step] = low
+        return out
 
     def window_hashes(self, data, starts, ends):
         return piece_hashes(np.frombuffer(data, np.uint8), self.width)
@@ -126,7 +133,7 @@ class ByteScheme(Scheme):
             own[:] = low[begin:begin + len(own)]
 
 
-def _describe(text: bytes, starts, ends, covered: np.ndarray):
+def _describe(text: bytes, covered: np.ndarray):
     kept = np.frombuffer(text, np.uint8)[~covered].tobytes()
     spans = int(covered[:1].sum() + (covered[1:] & ~covered[:-1]).sum())
     return len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept

@@ -41,11 +41,11 @@ class Scheme:
     width: int
 
     def normalise(self, text: bytes) -> bytes:
-        """The bytes that windows are taken from."""
+        """The bytes that windows are taken from. Texts are handled one after the other in one stretch of bytes."""
         raise NotImplementedError
 
     def units(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Start and end offset of every unit of one text."""
+        """Start and end offset of every unit in a stretch of texts."""
         raise NotImplementedError
 
     def windows(self, text: bytes) -> int:
@@ -107,12 +107,11 @@ def _blocks(scheme: Scheme, id_column: str, text_column: str) -> Callable:
 BLOCK_SCHEMA = "block_id long, ids binary, lengths binary, n_bytes long, data binary"
 
 
-def documents_of(ids: bytes, lengths: bytes, n_bytes: int, data: bytes) -> Iterator[tuple[int, bytes]]:
-    text = pa.decompress(data, decompressed_size=n_bytes, codec="zstd", asbytes=True) if n_bytes else b""
-    at = 0
-    for i, n in zip(np.frombuffer(ids, "<i8").tolist(), np.frombuffer(lengths, "<i8").tolist()):
-        yield i, text[at:at + n]
-        at += n
+def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Ids, end offsets and the joined texts of one block."""
+    n = row["n_bytes"]
+    data = pa.decompress(row["data"], decompressed_size=n, codec="zstd", asbytes=True) if n else b""
+    return np.frombuffer(row["ids"], "<i8"), np.cumsum(np.frombuffer(row["lengths"], "<i8")), data
 
 
 def write_blocks(docs: DataFrame, scheme: Scheme, id_column: str, text_column: str) -> DataFrame:
@@ -127,16 +126,22 @@ def write_blocks(docs: DataFrame, scheme: Scheme, id_column: str, text_column: s
     return spark.read.parquet(path)
 
 
-def _runs(scheme: Scheme, text: bytes):
-    """Runs of consecutive windows with one key: unit offsets, first and last window, keys."""
-    starts, ends = scheme.units(text)
+def _runs(scheme: Scheme, data: bytes, text_ends: np.ndarray):
+    """Runs of consecutive windows of one text with one key: unit offsets, texts, first and last window, keys.
+
+    Keys are worked out over the whole block; a window that reaches into the next text is left out."""
+    starts, ends = scheme.units(data)
     n = len(starts) - scheme.width + 1
     if n <= 0:
         return None
-    keys = scheme.keys(text, starts, ends)[:n]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    last = np.r_[first[1:], n]
-    return starts, ends, first, last, keys[first]
+    owner = np.repeat(np.arange(len(text_ends)), np.diff(np.r_[0, np.searchsorted(starts, text_ends)]))
+    inside = np.flatnonzero(owner[:n] == owner[scheme.width - 1:])
+    if not len(inside):
+        return None
+    keys, owner = scheme.keys(data, starts, ends)[inside], owner[inside]
+    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])
+    last = inside[np.r_[first[1:], len(inside)] - 1] + 1
+    return starts, ends, owner[first], inside[first], last, keys[first]
 
 
 def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -163,16 +168,16 @@ def _send_keys(scheme: Scheme, buckets: int) -> Callable:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                codes, texts = [], []
-                for k, (_, text) in enumerate(documents_of(row["ids"], row["lengths"], row["n_bytes"], row["data"])):
-                    if (runs := _runs(scheme, text)) is None:
-                        continue
-                    _, _, first, last, keys = runs
-                    codes.append(_code(np.unique(keys), buckets))
-                if not codes:
+                _, text_ends, data = unpack(row)
+                if (runs := _runs(scheme, data, text_ends)) is None:
                     continue
+                _, _, owner, _, _, keys = runs
+                code = _code(keys, buckets)
+                order = np.lexsort((owner, code))
+                code, owner = code[order], owner[order]
+                code = code[np.r_[True, (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])]]
                 # a key counts once for each document of the block, up to the number that calls for a split
-                code, times = np.unique(np.concatenate(codes), return_counts=True)
+                code, times = np.unique(code, return_counts=True)
                 at = (code >> np.uint64(40)).astype(np.int64)
                 cut = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
                 ends = np.r_[cut[1:], len(code)]
@@ -218,34 +223,33 @@ def _send_texts(scheme: Scheme, buckets: int) -> Callable:
                 code, split = np.concatenate(code), np.concatenate(split)
                 order = np.argsort(code)
                 code, split = code[order], split[order]
+                ids, text_ends, data = unpack(row)
+                starts, ends, owner, first, last, keys = _runs(scheme, data, text_ends)
+                own = _code(keys, buckets)
+                at = np.minimum(np.searchsorted(code, own), len(code) - 1)
+                shared = code[at] == own
+                hot = shared & (split[at] == 1)
+                if hot.any():
+                    length = (last - first)[hot]
+                    single = np.repeat(first[hot] - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())
+                    shared &= ~hot
+                    keys = np.r_[keys[shared], scheme.window_hashes(data, starts, ends)[single]]
+                    owner = np.r_[owner[shared], np.repeat(owner[hot], length)]
+                    first, last = np.r_[first[shared], single], np.r_[last[shared], single + 1]
+                else:
+                    owner, first, last, keys = owner[shared], first[shared], last[shared], keys[shared]
                 found: dict[tuple[int, bytes], list[int]] = {}
-                for k, (_, text) in enumerate(documents_of(row["ids"], row["lengths"], row["n_bytes"], row["data"])):
-                    if (runs := _runs(scheme, text)) is None:
-                        continue
-                    starts, ends, first, last, keys = runs
-                    own = _code(keys, buckets)
-                    at = np.minimum(np.searchsorted(code, own), len(code) - 1)
-                    shared = code[at] == own
-                    hot = shared & (split[at] == 1)
-                    if hot.any():
-                        one = np.repeat(hot, last - first)
-                        single = np.flatnonzero(one)
-                        first, last = np.r_[first[shared & ~hot], single], np.r_[last[shared & ~hot], single + 1]
-                        keys = np.r_[keys[shared & ~hot], scheme.window_hashes(text, starts, ends)[single]]
-                    else:
-                        first, last, keys = first[shared], last[shared], keys[shared]
-                    lo, hi = starts[first], ends[last + scheme.width - 2]
-                    for key, a, b, w in zip(keys.tolist(), lo.tolist(), hi.tolist(), first.tolist()):
-                        found.setdefault((key, text[a:b]), []).extend((k, w))
+                lo, hi = starts[first], ends[last + scheme.width - 2]
+                for k, (key, a, b) in enumerate(zip(keys.tolist(), lo.tolist(), hi.tolist())):
+                    found.setdefault((key, data[a:b]), []).append(k)
                 if not found:
                     continue
-                ids = np.frombuffer(row["ids"], "<i8")
                 items = list(found.items())
                 key = np.fromiter((k for (k, _), _ in items), np.uint64, len(items))
                 at = _bucket(key, buckets)
                 order = np.argsort(at, kind="stable")
                 cut = np.flatnonzero(np.r_[True, np.diff(at[order]) != 0])
-                out = {n: [] for n in ("bucket", "block_id", "keys", "sizes", "texts", "places", "documents", "windows", "ids")}
+                out = {n: [] for n in ("bucket", "block_id", "keys", "sizes", "texts", "places", "windows", "ids")}
                 for a, b in zip(cut, np.r_[cut[1:], len(order)]):
                     part = [items[i] for i in order[a:b].tolist()]
                     place = np.array([x for _, p in part for x in p], np.int64)
@@ -254,16 +258,15 @@ def _send_texts(scheme: Scheme, buckets: int) -> Callable:
                     out["keys"].append(_pack(key[order[a:b]], "<u8"))
                     out["sizes"].append(_pack([len(t) for (_, t), _ in part], "<u4"))
                     out["texts"].append(b"".join(t for (_, t), _ in part))
-                    out["places"].append(_pack([len(p) // 2 for _, p in part], "<u4"))
-                    out["documents"].append(_pack(place[::2], "<u4"))
-                    out["windows"].append(_pack(place[1::2], "<u4"))
-                    out["ids"].append(_pack(ids[place[::2]], "<i8"))
+                    out["places"].append(_pack([len(p) for _, p in part], "<u4"))
+                    out["windows"].append(_pack(first[place], "<u4"))
+                    out["ids"].append(_pack(ids[owner[place]], "<i8"))
                 yield pa.RecordBatch.from_pydict(out)
     return run
 
 
 TEXT_SCHEMA = ("bucket long, block_id long, keys binary, sizes binary, texts binary, places binary, "
-               "documents binary, windows binary, ids binary")
+               "windows binary, ids binary")
 
 
 def _compare(scheme: Scheme) -> Callable:
@@ -288,7 +291,7 @@ def _compare(scheme: Scheme) -> Callable:
                     smallest[k] = low
                 own.append(k)
             places.append((row["block_id"], np.repeat(np.array(own), counts), ids,
-                           np.frombuffer(row["documents"], "<u4"), np.frombuffer(row["windows"], "<u4")))
+                           np.frombuffer(row["windows"], "<u4").astype(np.int64)))
         texts = list(number)
         keys = np.fromiter((k for k, _ in texts), np.uint64, len(texts))
         _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
@@ -302,29 +305,27 @@ def _compare(scheme: Scheme) -> Callable:
             runs[k] = (np.r_[start, len(ids)], ids[start])
         alone = np.array([scheme.windows(t) if sizes[g] == 1 else 0 for (_, t), g in zip(texts, group.tolist())], np.int64)
         least = np.array(smallest, np.int64)
-        out = {"block_id": [], "documents": [], "first": [], "last": []}
-        for block, text, ids, docs, windows in places:
+        out = {"block_id": [], "first": [], "last": []}
+        for block, text, ids, windows in places:
             whole = (alone[text] > 0) & (least[text] < ids)
-            d, a, b = [docs[whole]], [windows[whole]], [windows[whole] + alone[text[whole]]]
+            a, b = [windows[whole]], [windows[whole] + alone[text[whole]]]
             rest = np.flatnonzero(alone[text] == 0)
             extra = []
             for i, k in zip(rest.tolist(), text[rest].tolist()):
                 bound, value = runs[k]
                 if len(value) == 1 and value[0] >= ids[i]:
                     continue
-                w = int(windows[i])
-                extra += [(docs[i], w + bound[j], w + bound[j + 1]) for j in np.flatnonzero(value < ids[i]).tolist()]
+                extra += [(windows[i] + bound[j], windows[i] + bound[j + 1]) for j in np.flatnonzero(value < ids[i]).tolist()]
             if extra:
-                e = np.array(extra, np.int64)
-                d.append(e[:, 0]), a.append(e[:, 1]), b.append(e[:, 2])
-            d = np.concatenate(d)
-            if len(d):
+                a.append(np.array(extra)[:, 0])
+                b.append(np.array(extra)[:, 1])
+            first, last = np.concatenate(a), np.concatenate(b)
+            if len(first):
                 out["block_id"].append(block)
-                out["documents"].append(_pack(d, "<u4"))
-                out["first"].append(_pack(np.concatenate(a), "<u4"))
-                out["last"].append(_pack(np.concatenate(b), "<u4"))
+                out["first"].append(_pack(first, "<u4"))
+                out["last"].append(_pack(last, "<u4"))
         return pa.table({"block_id": pa.array(out["block_id"], pa.int64()),
-                         **{n: pa.array(out[n], pa.binary()) for n in ("documents", "first", "last")}})
+                         "first": pa.array(out["first"], pa.binary()), "last": pa.array(out["last"], pa.binary())})
     return run
 
 
@@ -332,26 +333,25 @@ def _finish(scheme: Scheme, describe: Callable, schema: pa.Schema) -> Callable:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                spans = row["spans"] or []
-                docs, first, last = (np.concatenate([np.frombuffer(s[n], "<u4") for s in spans]).astype(np.int64)
-                                     if spans else np.zeros(0, np.int64) for n in ("documents", "first", "last"))
-                order = np.argsort(docs, kind="stable")
-                docs, first, last = docs[order], first[order], last[order]
-                out = []
-                for k, (i, text) in enumerate(documents_of(row["ids"], row["lengths"], row["n_bytes"], row["data"])):
-                    a, b = np.searchsorted(docs, (k, k + 1))
-                    starts, ends = scheme.units(text)
-                    # windows first..last-1 cover the units first..last+width-2
-                    delta = (np.bincount(first[a:b], minlength=len(starts) + 1)
-                             - np.bincount(last[a:b] + scheme.width - 1, minlength=len(starts) + 1))
-                    out.append((i, *describe(text, starts, ends, np.cumsum(delta)[:-1] > 0)))
+                ids, text_ends, data = unpack(row)
+                starts, ends = scheme.units(data)
+                first, last = (np.concatenate([np.zeros(0, "<u4"), *(np.frombuffer(x[n], "<u4") for x in row["spans"] or [])])
+                               .astype(np.int64) for n in ("first", "last"))
+                # windows first..last-1 cover the units first..last+width-2
+                delta = (np.bincount(first, minlength=len(starts) + 1)
+                         - np.bincount(last + scheme.width - 1, minlength=len(starts) + 1))
+                covered = np.cumsum(delta)[:-1] > 0
+                cut = np.r_[0, np.searchsorted(starts, text_ends)].tolist()
+                text_cut = np.r_[0, text_ends].tolist()
+                out = [(i, *describe(data[text_cut[k]:text_cut[k + 1]], covered[cut[k]:cut[k + 1]]))
+                       for k, i in enumerate(ids.tolist())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
     return run
 
 
 def remove_repeats(docs: DataFrame, scheme: Scheme, describe: Callable, schema: pa.Schema,
                    id_column: str, text_column: str) -> DataFrame:
-    """One row per document: its id and what `describe(text, starts, ends, covered)` returns.
+    """One row per document: its id and what `describe(text, covered)` returns.
 
     `covered` marks the units inside a window that a document with a smaller id has too."""
     spark = docs.sparkSession
@@ -363,8 +363,8 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, describe: Callable, schema:
                .groupBy("block_id").agg(F.collect_list(F.struct("bucket", "keys", "split")).alias("answers")))
     spans = (blocks.join(answers, "block_id").select("block_id", "ids", "lengths", "n_bytes", "data", "answers")
              .mapInArrow(_send_texts(scheme, buckets), TEXT_SCHEMA)
-             .groupBy("bucket").applyInArrow(_compare(scheme), "block_id long, documents binary, first binary, last binary")
-             .groupBy("block_id").agg(F.collect_list(F.struct("documents", "first", "last")).alias("spans")))
+             .groupBy("bucket").applyInArrow(_compare(scheme), "block_id long, first binary, last binary")
+             .groupBy("block_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     from pyspark.sql.pandas.types import from_arrow_schema
     return (blocks.join(spans, "block_id", "left").select("ids", "lengths", "n_bytes", "data", "spans")
             .mapInArrow(_finish(scheme, describe, schema), from_arrow_schema(schema)))

@@ -66,16 +66,15 @@ class WordScheme(Scheme):
         self.width = width
 
     def normalise(self, text: bytes) -> bytes:
-        return b" ".join(text.split())
+        """Every word with one blank after it."""
+        return b" ".join([*text.split(), b""])
 
     def windows(self, text: bytes) -> int:
         return text.count(b" ") + 2 - self.width
 
     def units(self, data):
-        if not data:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        gap = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
-        return np.r_[0, gap + 1], np.r_[gap, len(data)]
+        blank = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
+        return np.r_[0, blank + 1][:-1], blank
 
     def keys(self, data, starts, ends):
         names = word_hashes(data, starts, ends)
@@ -113,7 +112,7 @@ class WordScheme(Scheme):
         low: dict[bytes, int] = {}
         windows = []
         for text, i in zip(texts, ids):
-            starts, ends = (x.tolist() for x in self.units(text))
+            starts, ends = (x.tolist() for x in self.units(text + b" "))
             own = [text[a:b] for a, b in zip(starts, ends[self.width - 1:])]
             windows.append(own)
             for w in own:
@@ -122,13 +121,13 @@ class WordScheme(Scheme):
         return [np.array([low[w] for w in own], np.int64) for own in windows]
 
 
-def _describe(text: bytes, starts, ends, covered: np.ndarray):
+def _describe(text: bytes, covered: np.ndarray):
     if covered.any():
         words = text.split(b" ")
         kept = b" ".join([words[k] for k in np.flatnonzero(~covered).tolist()])
     else:
-        kept = text
-    return len(starts), int(covered.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()
+        kept = text[:-1]
+    return len(covered), int(covered.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()
 
 
 _SCHEMA = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()),
