@@ -53,7 +53,7 @@ def test_suffix_array_orders_like_sorting():
         assert suffix_array(s) == sorted(range(len(s)), key=lambda i: s[i:])
 
 
-@pytest.mark.parametrize("split", [400, 1])
+@pytest.mark.parametrize("split", [200, 1])
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeats_match_the_definition(spark, seed, split, monkeypatch):
     import traitcast.llm.repeats as repeats

@@ -80,33 +80,46 @@ class ByteScheme(Scheme):
     def window_hashes(self, data, starts, ends):
         return piece_hashes(np.frombuffer(data, np.uint8), self.width)
 
-    def _related(self, texts: list[bytes]) -> np.ndarray:
-        """Which texts share a piece two thirds of a window long with another; the rest have no equal window."""
+    def _stretches(self, texts: list[bytes]) -> list[tuple[int, int, int]]:
+        """(text, start, end) of what can hold a window of another text: all its pieces of four fifths of a window are in another."""
         data = np.frombuffer(b"".join(texts), np.uint8)
-        owner = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        width = self.width * 2 // 3
-        h = piece_hashes(data, width)
-        inside = np.flatnonzero(owner[:len(h)] == owner[width - 1:])
-        h, owner = h[inside], owner[inside]
-        order = np.argsort(h, kind="stable")
-        h, owner = h[order], owner[order]
-        met = (h[1:] == h[:-1]) & (owner[1:] != owner[:-1])
-        out = np.zeros(len(texts), bool)
-        out[owner[1:][met]] = True
-        out[owner[:-1][met]] = True
-        return out
+        ends = np.cumsum([len(t) for t in texts])
+        owner = np.repeat(np.arange(len(texts)), np.diff(np.r_[0, ends]))
+        seed = self.width * 4 // 5
+        h = piece_hashes(data, seed)
+        inside = np.flatnonzero(owner[:len(h)] == owner[seed - 1:])
+        order = inside[np.argsort(h[inside], kind="stable")]
+        h, own = h[order], owner[order]
+        # equal pieces stand together, in the order of their texts
+        first = np.flatnonzero(np.r_[True, h[1:] != h[:-1]])
+        several = own[first] != own[np.r_[first[1:], len(h)] - 1]
+        met = np.zeros(len(data), bool)
+        met[order[np.repeat(several, np.diff(np.r_[first, len(h)]))]] = True
+        start = np.flatnonzero(met & np.r_[True, ~met[:-1] | (owner[1:] != owner[:-1])])
+        end = np.flatnonzero(met & np.r_[~met[1:] | (owner[1:] != owner[:-1]), True]) + seed
+        long = end - start >= self.width
+        text = owner[start[long]]
+        base = np.r_[0, ends][text]
+        return list(zip(text.tolist(), (start[long] - base).tolist(), (end[long] - base).tolist()))
 
     def smallest_ids(self, texts, keys, ids):
         out = [np.full(self.windows(t), i, np.int64) for t, i in zip(texts, ids)]
-        related = np.flatnonzero(self._related(texts)).tolist()
-        part: list[int] = []
-        size = 0
-        for n, k in enumerate(related):
-            part.append(k)
-            size += len(texts[k]) + 1
-            if n + 1 == len(related) or size >= SORT_SYMBOLS and keys[related[n + 1]] != keys[k]:
-                self._sort([texts[k] for k in part], [out[k] for k in part])
-                part, size = [], 0
+        # equal stretches are sorted once, with their smallest id
+        places: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+        for k, a, b in self._stretches(texts):
+            places.setdefault((keys[k], texts[k][a:b]), []).append((k, a))
+        stretches = list(places)
+        low = [np.full(self.windows(t), min(ids[k] for k, _ in places[key, t]), np.int64) for key, t in stretches]
+        begin = size = 0
+        for n, (key, text) in enumerate(stretches, 1):
+            size += len(text) + 1
+            if n == len(stretches) or size >= SORT_SYMBOLS and stretches[n][0] != key:
+                if n - begin > 1:
+                    self._sort([t for _, t in stretches[begin:n]], low[begin:n])
+                begin, size = n, 0
+        for stretch, own in zip(stretches, low):
+            for k, a in places[stretch]:
+                np.minimum(out[k][a:a + len(own)], own, out=out[k][a:a + len(own)])
         return out
 
     def _sort(self, texts: list[bytes], ids: list[np.ndarray]) -> None:

@@ -2,7 +2,8 @@
 
 The work is exact and never holds more than a bounded share of the corpus in one task:
 
-1. Documents are packed into compressed blocks of about a megabyte and written once.
+1. Documents are packed into compressed blocks of about a megabyte and written once. Of texts that are equal as
+   a whole, only the first goes on; the others are covered from end to end.
 2. Every window gets a key that depends on its content only (a `Scheme` says how), chosen so that
    neighbouring windows mostly share it. Blocks send their distinct keys to buckets, which answer
    with the keys seen more than once.
@@ -17,6 +18,8 @@ All columns of packed numbers are little-endian binaries.
 
 from __future__ import annotations
 
+import hashlib
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -24,13 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitcast.llm.components import stored
 from traitcast.session import ship_package, work_path
 
 BLOCK_BYTES = 1 << 20
+#: Blocks cross the network twice, so they are packed tightly.
+LEVEL = 5
 BUCKET_BYTES = 4 << 20
 MIN_BUCKETS = 256
-#: Texts under one key beyond which its windows are dealt out by their own content.
-SPLIT_KEY = 400
+#: Different one-byte tags of the texts under one key beyond which its windows are dealt out by their own
+#: content; 200 tags mean about 400 texts.
+SPLIT_KEY = 200
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -88,7 +95,8 @@ def _blocks(scheme: Scheme, id_column: str, text_column: str) -> Callable:
             return pa.RecordBatch.from_pydict({
                 "block_id": pa.array([base + number], pa.int64()), "ids": [_pack(ids, "<i8")],
                 "lengths": [_pack([len(t) for t in texts], "<i8")], "n_bytes": pa.array([len(data)], pa.int64()),
-                "data": [pa.compress(data, codec="zstd", asbytes=True)]})
+                "digests": [b"".join(hashlib.blake2b(t, digest_size=16).digest() for t in texts)],
+                "data": [pa.Codec("zstd", LEVEL).compress(data, asbytes=True)]})
 
         for batch in batches:
             for i, text in zip(batch.column(id_column).to_pylist(), batch.column(text_column)):
@@ -104,7 +112,7 @@ def _blocks(scheme: Scheme, id_column: str, text_column: str) -> Callable:
     return run
 
 
-BLOCK_SCHEMA = "block_id long, ids binary, lengths binary, n_bytes long, data binary"
+BLOCK_SCHEMA = "block_id long, ids binary, lengths binary, n_bytes long, digests binary, data binary"
 
 
 def unpack(row: dict) -> tuple[np.ndarray, np.ndarray, bytes]:
@@ -149,19 +157,17 @@ def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
 
 
 def _low(codes: np.ndarray) -> bytes:
-    """The low 40 bits of every code, five bytes each."""
-    return np.ascontiguousarray(codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
+    """The low 32 bits of every code."""
+    return codes.astype("<u4").tobytes()
 
 
 def _from_low(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 5, 8), np.uint8)
-    out[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
-    return out.view("<u8").ravel()
+    return np.frombuffer(data, "<u4").astype(np.uint64)
 
 
 def _code(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Key as sent: bucket above 40 bits of the key."""
-    return (_bucket(keys, buckets).astype(np.uint64) << np.uint64(40)) | (keys & np.uint64((1 << 40) - 1))
+    """Key as sent: bucket above 32 bits of the key. Keys that fall together cost a comparison, no result."""
+    return (_bucket(keys, buckets).astype(np.uint64) << np.uint64(32)) | (keys & np.uint64((1 << 32) - 1))
 
 
 def _send_keys(scheme: Scheme, buckets: int) -> Callable:
@@ -171,21 +177,22 @@ def _send_keys(scheme: Scheme, buckets: int) -> Callable:
                 _, text_ends, data = unpack(row)
                 if (runs := _runs(scheme, data, text_ends)) is None:
                     continue
-                _, _, owner, _, _, keys = runs
-                code = _code(keys, buckets)
-                order = np.lexsort((owner, code))
-                code, owner = code[order], owner[order]
-                code = code[np.r_[True, (code[1:] != code[:-1]) | (owner[1:] != owner[:-1])]]
-                # a key counts once for each document of the block, up to the number that calls for a split
-                code, times = np.unique(code, return_counts=True)
-                at = (code >> np.uint64(40)).astype(np.int64)
+                _, _, owner, first, last, keys = runs
+                # neighbouring keys tell apart most texts under one key
+                tag = mix(np.r_[keys[1:], keys[:1]] * np.uint64(3) + np.r_[keys[-1:], keys[:-1]] + (last - first).astype(np.uint64))
+                entry = _code(keys, buckets) << np.uint64(8) | (tag & np.uint64(255))
+                order = np.lexsort((owner, entry))
+                entry, owner = entry[order], owner[order]
+                entry = entry[np.r_[True, (entry[1:] != entry[:-1]) | (owner[1:] != owner[:-1])]]
+                # two documents are enough to show that a text is shared
+                entry = entry[np.r_[True, True, entry[2:] != entry[:-2]][:len(entry)]]
+                at = (entry >> np.uint64(40)).astype(np.int64)
                 cut = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-                ends = np.r_[cut[1:], len(code)]
-                times = np.minimum(times, 255).astype(np.uint8)
+                ends = np.r_[cut[1:], len(entry)]
                 yield pa.RecordBatch.from_pydict({
                     "bucket": pa.array(at[cut], pa.int64()), "block_id": pa.array([row["block_id"]] * len(cut), pa.int64()),
-                    "keys": [_low(code[a:b]) for a, b in zip(cut, ends)],
-                    "times": [b"" if times[a:b].max() == 1 else times[a:b].tobytes() for a, b in zip(cut, ends)]})
+                    "keys": [_low(entry[a:b] >> np.uint64(8)) for a, b in zip(cut, ends)],
+                    "tags": [entry[a:b].astype(np.uint8).tobytes() for a, b in zip(cut, ends)]})
     return run
 
 
@@ -193,21 +200,43 @@ def _answer_keys(table: pa.Table) -> pa.Table:
     """Per block of one bucket: its keys that more than one document has, and which of them to split."""
     blocks = table.column("block_id").to_pylist()
     keys = [_from_low(x) for x in table.column("keys").to_pylist()]
-    times = [np.frombuffer(x, np.uint8) if x else np.ones(len(k), np.uint8)
-             for x, k in zip(table.column("times").to_pylist(), keys)]
-    sizes = [len(k) for k in keys]
-    key, owner = np.concatenate(keys), np.repeat(np.arange(len(keys)), sizes)
-    distinct, place = np.unique(key, return_inverse=True)
-    total = np.bincount(place, weights=np.concatenate(times), minlength=len(distinct))[place]
-    shared = total > 1
-    key, owner, total = key[shared], owner[shared], total[shared]
+    tags = np.frombuffer(b"".join(table.column("tags").to_pylist()), np.uint8)
+    key, owner = np.concatenate(keys), np.repeat(np.arange(len(keys)), [len(k) for k in keys])
+    distinct, place, total = np.unique(key, return_inverse=True, return_counts=True)
+    texts = np.bincount(np.unique(place * 256 + tags) // 256, minlength=len(distinct))
+    # once per block
+    order = np.lexsort((key, owner))
+    order = order[np.r_[True, (key[order][1:] != key[order][:-1]) | (owner[order][1:] != owner[order][:-1])]]
+    order = order[total[place[order]] > 1]
+    key, owner, texts = key[order], owner[order], texts[place[order]]
     bound = np.searchsorted(owner, np.arange(len(keys) + 1))
     rows = [(k, a, b) for k, (a, b) in enumerate(zip(bound[:-1], bound[1:])) if b > a]
     return pa.table({
         "block_id": pa.array([blocks[k] for k, _, _ in rows], pa.int64()),
         "bucket": pa.array([table.column("bucket")[0].as_py()] * len(rows), pa.int64()),
         "keys": pa.array([_low(key[a:b]) for _, a, b in rows], pa.binary()),
-        "split": pa.array([np.packbits(total[a:b] > SPLIT_KEY).tobytes() for _, a, b in rows], pa.binary())})
+        "split": pa.array([np.packbits(texts[a:b] > SPLIT_KEY).tobytes() for _, a, b in rows], pa.binary())})
+
+
+def _later_copies(blocks: DataFrame) -> DataFrame:
+    """Per block, the places of texts that a document with a smaller id has as a whole."""
+    def run(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                digests = np.frombuffer(row["digests"], "<i8")
+                ids = np.frombuffer(row["ids"], "<i8")
+                yield pa.RecordBatch.from_pydict({"high": digests[::2], "low": digests[1::2], "id": ids,
+                                                  "block_id": np.full(len(ids), row["block_id"]), "place": np.arange(len(ids))})
+    texts = blocks.select("block_id", "ids", "digests").mapInArrow(run, "high long, low long, id long, block_id long, place long")
+    first = texts.groupBy("high", "low").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return (texts.join(first, ["high", "low"]).where("id > first")
+            .groupBy("block_id").agg(F.collect_list("place").alias("copies")))
+
+
+def _copied(row: dict, n: int) -> np.ndarray:
+    out = np.zeros(n, bool)
+    out[row["copies"] or []] = True
+    return out
 
 
 def _send_texts(scheme: Scheme, buckets: int) -> Callable:
@@ -216,9 +245,9 @@ def _send_texts(scheme: Scheme, buckets: int) -> Callable:
         for batch in batches:
             for row in batch.to_pylist():
                 code, split = [], []
-                for a in row["answers"]:
+                for a in row["answers"] or []:
                     low = _from_low(a["keys"])
-                    code.append(low | np.uint64(a["bucket"] << 40))
+                    code.append(low | np.uint64(a["bucket"] << 32))
                     split.append(np.unpackbits(np.frombuffer(a["split"], np.uint8), count=len(low)))
                 code, split = np.concatenate(code), np.concatenate(split)
                 order = np.argsort(code)
@@ -227,7 +256,7 @@ def _send_texts(scheme: Scheme, buckets: int) -> Callable:
                 starts, ends, owner, first, last, keys = _runs(scheme, data, text_ends)
                 own = _code(keys, buckets)
                 at = np.minimum(np.searchsorted(code, own), len(code) - 1)
-                shared = code[at] == own
+                shared = (code[at] == own) & ~_copied(row, len(ids))[owner]
                 hot = shared & (split[at] == 1)
                 if hot.any():
                     length = (last - first)[hot]
@@ -249,24 +278,21 @@ def _send_texts(scheme: Scheme, buckets: int) -> Callable:
                 at = _bucket(key, buckets)
                 order = np.argsort(at, kind="stable")
                 cut = np.flatnonzero(np.r_[True, np.diff(at[order]) != 0])
-                out = {n: [] for n in ("bucket", "block_id", "keys", "sizes", "texts", "places", "windows", "ids")}
+                out = {n: [] for n in ("bucket", "block_id", "n_bytes", "packed")}
                 for a, b in zip(cut, np.r_[cut[1:], len(order)]):
                     part = [items[i] for i in order[a:b].tolist()]
                     place = np.array([x for _, p in part for x in p], np.int64)
                     out["bucket"].append(int(at[order[a]]))
                     out["block_id"].append(row["block_id"])
-                    out["keys"].append(_pack(key[order[a:b]], "<u8"))
-                    out["sizes"].append(_pack([len(t) for (_, t), _ in part], "<u4"))
-                    out["texts"].append(b"".join(t for (_, t), _ in part))
-                    out["places"].append(_pack([len(p) for _, p in part], "<u4"))
-                    out["windows"].append(_pack(first[place], "<u4"))
-                    out["ids"].append(_pack(ids[owner[place]], "<i8"))
+                    packed = pickle.dumps((key[order[a:b]], np.array([len(t) for (_, t), _ in part], np.uint32), b"".join(t for (_, t), _ in part),
+                                           np.array([len(p) for _, p in part], np.uint32), first[place].astype(np.uint32), ids[owner[place]]))
+                    out["n_bytes"].append(len(packed))
+                    out["packed"].append(pa.compress(packed, codec="zstd", asbytes=True))
                 yield pa.RecordBatch.from_pydict(out)
     return run
 
 
-TEXT_SCHEMA = ("bucket long, block_id long, keys binary, sizes binary, texts binary, places binary, "
-               "windows binary, ids binary")
+TEXT_SCHEMA = "bucket long, block_id long, n_bytes long, packed binary"
 
 
 def _compare(scheme: Scheme) -> Callable:
@@ -276,11 +302,11 @@ def _compare(scheme: Scheme) -> Callable:
         smallest: list[int] = []
         places = []
         for r, row in enumerate(table.to_pylist()):
-            keys, sizes = np.frombuffer(row["keys"], "<u8").tolist(), np.frombuffer(row["sizes"], "<u4").tolist()
-            counts = np.frombuffer(row["places"], "<u4").astype(np.int64)
-            ids = np.frombuffer(row["ids"], "<i8")
+            keys, sizes, texts, counts, windows, ids = pickle.loads(
+                pa.decompress(row["packed"], decompressed_size=row["n_bytes"], codec="zstd", asbytes=True))
+            keys, sizes, counts = keys.tolist(), sizes.tolist(), counts.astype(np.int64)
             least = np.minimum.reduceat(ids, np.r_[0, np.cumsum(counts)[:-1]]).tolist()
-            texts, at, own = row["texts"], 0, []
+            at, own = 0, []
             for key, n, low in zip(keys, sizes, least):
                 entry = (key, texts[at:at + n])
                 at += n
@@ -290,8 +316,7 @@ def _compare(scheme: Scheme) -> Callable:
                 elif low < smallest[k]:
                     smallest[k] = low
                 own.append(k)
-            places.append((row["block_id"], np.repeat(np.array(own), counts), ids,
-                           np.frombuffer(row["windows"], "<u4").astype(np.int64)))
+            places.append((row["block_id"], np.repeat(np.array(own), counts), ids, windows.astype(np.int64)))
         texts = list(number)
         keys = np.fromiter((k for k, _ in texts), np.uint64, len(texts))
         _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
@@ -341,7 +366,9 @@ def _finish(scheme: Scheme, describe: Callable, schema: pa.Schema) -> Callable:
                 delta = (np.bincount(first, minlength=len(starts) + 1)
                          - np.bincount(last + scheme.width - 1, minlength=len(starts) + 1))
                 covered = np.cumsum(delta)[:-1] > 0
-                cut = np.r_[0, np.searchsorted(starts, text_ends)].tolist()
+                cut = np.r_[0, np.searchsorted(starts, text_ends)]
+                size = np.diff(cut)
+                covered |= np.repeat(_copied(row, len(ids)) & (size >= scheme.width), size)
                 text_cut = np.r_[0, text_ends].tolist()
                 out = [(i, *describe(data[text_cut[k]:text_cut[k + 1]], covered[cut[k]:cut[k + 1]]))
                        for k, i in enumerate(ids.tolist())]
@@ -358,13 +385,15 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, describe: Callable, schema:
     blocks = write_blocks(docs, scheme, id_column, text_column)
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(MIN_BUCKETS, total // BUCKET_BYTES)
-    answers = (blocks.mapInArrow(_send_keys(scheme, buckets), "bucket long, block_id long, keys binary, times binary")
+    answers = (blocks.mapInArrow(_send_keys(scheme, buckets), "bucket long, block_id long, keys binary, tags binary")
                .groupBy("bucket").applyInArrow(_answer_keys, "block_id long, bucket long, keys binary, split binary")
                .groupBy("block_id").agg(F.collect_list(F.struct("bucket", "keys", "split")).alias("answers")))
-    spans = (blocks.join(answers, "block_id").select("block_id", "ids", "lengths", "n_bytes", "data", "answers")
+    copies = stored(_later_copies(blocks), "copies")
+    texts = blocks.select("block_id", "ids", "lengths", "n_bytes", "data")
+    spans = (texts.join(answers.join(copies, "block_id", "left"), "block_id")
              .mapInArrow(_send_texts(scheme, buckets), TEXT_SCHEMA)
              .groupBy("bucket").applyInArrow(_compare(scheme), "block_id long, first binary, last binary")
              .groupBy("block_id").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     from pyspark.sql.pandas.types import from_arrow_schema
-    return (blocks.join(spans, "block_id", "left").select("ids", "lengths", "n_bytes", "data", "spans")
+    return (texts.join(spans.join(copies, "block_id", "full"), "block_id", "left").drop("block_id")
             .mapInArrow(_finish(scheme, describe, schema), from_arrow_schema(schema)))
