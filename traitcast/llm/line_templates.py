@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from traitcast.llm.components import stored
 from traitcast.session import ship_package
 
 DEPTH = 3
+#: Bits of the filter that tasks get to hold back lines of rare leaves, whatever the size of the corpus.
+FILTER_BITS = 1 << 27
+_PART_BITS = 1 << 16
 _FIELD = re.compile(rb"\S*[0-9]\S*")
 
 
@@ -53,12 +57,28 @@ def _leaves(least_tokens: int):
     return run
 
 
-def _lines(least_tokens: int):
+def leaf_filter(leaves: DataFrame) -> list[tuple[int, bytes]]:
+    """Parts of a bitmap with a bit set for every leaf. At most FILTER_BITS reach the driver."""
+    def run(table: pa.Table) -> pa.Table:
+        bits = np.zeros(_PART_BITS, bool)
+        bits[table.column("leaf").to_numpy() % _PART_BITS] = True
+        return pa.table({"part": table.column("part")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+    places = leaves.select(F.pmod("leaf", F.lit(FILTER_BITS)).alias("leaf")).distinct()
+    parts = places.withColumn("part", F.expr(f"leaf div {_PART_BITS}")).groupBy("part").applyInArrow(run, "part long, bits binary")
+    return [(r.part, bytes(r.bits)) for r in parts.collect()]
+
+
+def _lines(least_tokens: int, leaves):
     def run(batches):
+        common = np.zeros(FILTER_BITS // 8, np.uint8)
+        for part, bits in leaves.value:
+            common[part * (_PART_BITS // 8):(part + 1) * (_PART_BITS // 8)] = np.frombuffer(bits, np.uint8)
+        common = memoryview(common)
         for batch in batches:
             rows = [(leaf, masked.decode("utf-8", "replace"), i, key, at)
                     for i, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
-                    for masked, (leaf, at) in parsed_lines(_text(text), least_tokens).items()]
+                    for masked, (leaf, at) in parsed_lines(_text(text), least_tokens).items()
+                    if common[leaf % FILTER_BITS >> 3] >> (7 - leaf % 8) & 1]
             for a in range(0, len(rows), 20_000):
                 columns = zip(*rows[a:a + 20_000])
                 types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
@@ -95,8 +115,11 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 10, least_tokens
     document = F.xxhash64(F.col(id_column), text)
     leaves = (docs.select(text.alias("text")).mapInArrow(_leaves(least_tokens), "leaf long, documents long")
               .groupBy("leaf").agg(F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents).select("leaf"))
+    leaves = stored(leaves, "leaves")
+    # the filter lets some lines of other leaves through, which the join takes out
+    common = docs.sparkSession.sparkContext.broadcast(leaf_filter(leaves))
     lines = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), document.alias("document"), text.alias("text"))
-                   .mapInArrow(_lines(least_tokens), "leaf long, line string, doc_id long, document long, at array<int>")
+                   .mapInArrow(_lines(least_tokens, common), "leaf long, line string, doc_id long, document long, at array<int>")
                    .join(leaves, "leaf", "left_semi"), "shared-lines")
     found = stored(lines.join(recurring_lines(lines, least_documents), ["leaf", "line"])
                    .select("template", "doc_id", "document", F.explode("at").alias("at")), "template-lines")
