@@ -305,7 +305,7 @@ def prediction_table(spark: SparkSession, base: str) -> DataFrame:
         import uuid
         path = f"{root}/traitcast/result-{uuid.uuid4().hex[:12]}"
         P.write_prediction_csv(t, path)
-        return t.sparkSession.read.option("header", True).schema(t.schema).csv(path)
+        return t.sparkSession.read.options(header=True, **P.CSV_TEXT).schema(t.schema).csv(path)
     return t
 
 
