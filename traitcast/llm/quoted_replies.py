@@ -77,12 +77,14 @@ def link_quotations(messages: DataFrame, id_column: str = "message_id", text_col
                .groupBy("message_id", "level", "writer").agg(F.sum("size").alias("size"))
                .groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "size", "writer")).getField("writer").alias("reply_to")))
     tree = stored(parsed.select("message_id").join(replies, "message_id", "left").select(
-        "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("top"), F.when(F.col("reply_to").isNull(), 0).otherwise(1).cast("long").alias("turn")), "replies")
-    while True:
-        # every round doubles the steps taken towards the opening message
-        above = tree.where("turn > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("turn").alias("more"))
-        if tree.join(above, "top", "left_semi").isEmpty():
-            break
-        tree = stored(tree.join(above, "top", "left").select(
-            "message_id", "reply_to", F.coalesce("next", "top").alias("top"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn")), "replies")
+        "message_id", "reply_to", F.coalesce("reply_to", "message_id").alias("top"), F.when(F.col("reply_to").isNull(), 0).otherwise(1).cast("long").alias("turn"),
+        F.col("reply_to").isNotNull().alias("open")), "replies")
+    while not tree.where("open").isEmpty():
+        # every round doubles the steps taken towards the opening message; who has reached it rests
+        above = tree.where("turn > 0").select(F.col("message_id").alias("top"), F.col("top").alias("next"), F.col("turn").alias("more"),
+                                              F.col("open").alias("further"))
+        moved = tree.where("open").join(above, "top", "left").select(
+            "message_id", "reply_to", F.coalesce("next", "top").alias("top"), (F.col("turn") + F.coalesce("more", F.lit(0))).alias("turn"),
+            F.coalesce("further", F.lit(False)).alias("open"))
+        tree = stored(tree.where("not open").union(moved), "replies")
     return tree.join(parsed, "message_id").select(F.col("top").alias("conversation_id"), "turn", "message_id", "reply_to", "text")
