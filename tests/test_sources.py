@@ -15,7 +15,6 @@ def test_text_lines_keep_file_order_across_splits(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
     try:
         df = read_text_lines(spark, d)
-        assert df.rdd.getNumPartitions() > 1 or True
         rows = df.select("line_no", "line").collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
