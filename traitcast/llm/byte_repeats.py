@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from traitcast.llm.repeats import Scheme, mix, remove_repeats
+from traitcast.llm.repeats import Scheme, mix, remove_repeats, sliding_least
 from traitcast.llm.suffix_groups import suffix_array
 
 PIECE = 16
@@ -62,20 +62,17 @@ class ByteScheme(Scheme):
         at = np.arange(len(data) + 1)
         return at[:-1], at[1:]
 
-    def keys(self, data, starts, ends):
+    def names(self, data, starts, ends):
+        return _table[np.frombuffer(data, np.uint8)]
+
+    def keys(self, data, names):
         raw = np.frombuffer(data, np.uint8)
-        out = np.zeros(len(raw) - self.width + 1, np.uint64)
+        out, place = np.zeros(len(raw) - self.width + 1, np.uint64), np.zeros(len(raw) - self.width + 1, np.int64)
         step = _CHUNK // 4
         for at in range(0, len(out), step):
-            low = piece_hashes(raw[at:at + step + self.width - 1], PIECE)
-            span, done = self.width - PIECE + 1, 1
-            while done * 2 <= span:
-                low = np.minimum(low[:-done], low[done:])
-                done *= 2
-            if span > done:
-                low = np.minimum(low[:done - span], low[span - done:])
-            out[at:at + step] = low
-        return out
+            low, where = sliding_least(piece_hashes(raw[at:at + step + self.width - 1], PIECE), self.width - PIECE + 1)
+            out[at:at + step], place[at:at + step] = low, where + at
+        return out, place
 
     def window_hashes(self, data, starts, ends):
         return piece_hashes(np.frombuffer(data, np.uint8), self.width)

@@ -5,9 +5,10 @@ The work is exact and never holds more than a bounded share of the corpus in one
 1. Documents are packed into compressed blocks of about a megabyte and written once. Of texts that are equal as
    a whole, only the first goes on; the others are covered from end to end.
 2. Every window gets a key that depends on its content only (a `Scheme` says how), chosen so that
-   neighbouring windows mostly share it. Blocks send their distinct keys to buckets, which answer
-   with the keys seen more than once.
-3. For those keys only, blocks send the text under each run of windows with one key. Equal texts meet
+   neighbouring windows mostly share it, and a place inside the window that the key stands for. Blocks send
+   their distinct keys to buckets with short tags of the text before and after that place. Equal windows agree
+   in one of the two tags, so buckets answer which keys have a partner that does.
+3. For those only, blocks send the text under each run of windows with one key. Equal texts meet
    in one bucket, enter once with their smallest document id, and differing texts under one key are
    compared by the scheme. A key with very many texts is split by window content, so no bucket grows
    with a common phrase.
@@ -35,9 +36,8 @@ BLOCK_BYTES = 1 << 20
 LEVEL = 5
 BUCKET_BYTES = 4 << 20
 MIN_BUCKETS = 256
-#: Different one-byte tags of the texts under one key beyond which its windows are dealt out by their own
-#: content; 200 tags mean about 400 texts.
-SPLIT_KEY = 200
+#: Different tags of the texts under one key beyond which its windows are dealt out by their own content.
+SPLIT_KEY = 400
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -59,8 +59,14 @@ class Scheme:
         """Number of windows in a text that holds at least one."""
         raise NotImplementedError
 
-    def keys(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """One key per unit position: that of the window starting there, a function of its content."""
+    def names(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A 64-bit number for every unit, a function of its content."""
+        raise NotImplementedError
+
+    def keys(self, data: bytes, names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Key of the window that starts at each unit, and the unit inside that the key stands for.
+
+        Key and distance of that unit from the start depend on the window's content only."""
         raise NotImplementedError
 
     def window_hashes(self, data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -78,6 +84,17 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def sliding_least(values: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest of every `span` neighbours and the first place that has it."""
+    place, done = np.arange(len(values), dtype=np.int32), 1
+    while done < span:
+        step = min(done, span - done)
+        place = np.where(values[step:] < values[:-step], place[step:], place[:-step])
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values, place
+
+
 def _pack(values, dtype) -> bytes:
     return np.asarray(values, dtype).tobytes()
 
@@ -135,9 +152,10 @@ def write_blocks(docs: DataFrame, scheme: Scheme, id_column: str, text_column: s
 
 
 def _runs(scheme: Scheme, data: bytes, text_ends: np.ndarray):
-    """Runs of consecutive windows of one text with one key: unit offsets, texts, first and last window, keys.
+    """Runs of consecutive windows of one text with one key: unit offsets, texts, first and last window, keys, tags.
 
-    Keys are worked out over the whole block; a window that reaches into the next text is left out."""
+    Keys are worked out over the whole block; a window that reaches into the next text is left out. Tags are
+    three bytes: of the units before the key's place, of those from it on, and of the neighbouring keys."""
     starts, ends = scheme.units(data)
     n = len(starts) - scheme.width + 1
     if n <= 0:
@@ -146,10 +164,20 @@ def _runs(scheme: Scheme, data: bytes, text_ends: np.ndarray):
     inside = np.flatnonzero(owner[:n] == owner[scheme.width - 1:])
     if not len(inside):
         return None
-    keys, owner = scheme.keys(data, starts, ends)[inside], owner[inside]
-    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])])
+    names = scheme.names(data, starts, ends)
+    keys, place = scheme.keys(data, names)
+    keys, place, owner = keys[inside], place[inside], owner[inside]
+    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])])
     last = inside[np.r_[first[1:], len(inside)] - 1] + 1
-    return starts, ends, owner[first], inside[first], last, keys[first]
+    keys, place, owner, first = keys[first], place[first], owner[first], inside[first]
+    # a window has half its units before the place, or the other half and one more from there on
+    sums, half = np.r_[np.uint64(0), np.cumsum(names)], scheme.width // 2
+    before = mix(sums[place] - sums[np.maximum(place - half, 0)])
+    after = mix(sums[np.minimum(place + scheme.width - half + 1, len(names))] - sums[place])
+    # neighbouring keys tell apart most texts under one key
+    near = mix(np.r_[keys[1:], keys[:1]] * np.uint64(3) + np.r_[keys[-1:], keys[:-1]] + (last - first).astype(np.uint64))
+    tags = np.stack([before, after, near], 1).astype(np.uint8)
+    return starts, ends, owner, first, last, keys, tags
 
 
 def _bucket(codes: np.ndarray, buckets: int) -> np.ndarray:
@@ -165,57 +193,70 @@ def _from_low(data: bytes) -> np.ndarray:
     return np.frombuffer(data, "<u4").astype(np.uint64)
 
 
-def _code(keys: np.ndarray, buckets: int) -> np.ndarray:
-    """Key as sent: bucket above 32 bits of the key. Keys that fall together cost a comparison, no result."""
-    return (_bucket(keys, buckets).astype(np.uint64) << np.uint64(32)) | (keys & np.uint64((1 << 32) - 1))
+def _entries(keys: np.ndarray, tags: np.ndarray, buckets: int):
+    """Distinct keys with tags as sent, in the order of their buckets, and the place of every run among them.
+
+    Of a key, 32 bits are sent; keys that fall together cost a comparison, no result."""
+    bucket, low = _bucket(keys, buckets), keys & np.uint64((1 << 32) - 1)
+    rest = low << np.uint64(24) | tags.astype(np.uint64) @ np.array([1 << 16, 1 << 8, 1], np.uint64)
+    order = np.lexsort((rest, bucket))
+    new = np.r_[True, (rest[order][1:] != rest[order][:-1]) | (bucket[order][1:] != bucket[order][:-1])]
+    run = np.empty(len(keys), np.int64)
+    run[order] = np.cumsum(new) - 1
+    own = order[new]
+    return bucket[own], low[own], tags[own], run
 
 
 def _send_keys(scheme: Scheme, buckets: int) -> Callable:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                _, text_ends, data = unpack(row)
+                ids, text_ends, data = unpack(row)
                 if (runs := _runs(scheme, data, text_ends)) is None:
                     continue
-                _, _, owner, first, last, keys = runs
-                # neighbouring keys tell apart most texts under one key
-                tag = mix(np.r_[keys[1:], keys[:1]] * np.uint64(3) + np.r_[keys[-1:], keys[:-1]] + (last - first).astype(np.uint64))
-                entry = _code(keys, buckets) << np.uint64(8) | (tag & np.uint64(255))
-                order = np.lexsort((owner, entry))
-                entry, owner = entry[order], owner[order]
-                entry = entry[np.r_[True, (entry[1:] != entry[:-1]) | (owner[1:] != owner[:-1])]]
+                _, _, owner, _, _, keys, tags = runs
+                fresh = ~_copied(row, len(ids))[owner]
+                if not fresh.any():
+                    continue
+                owner, keys, tags = owner[fresh], keys[fresh], tags[fresh]
+                bucket, low, tags, entry = _entries(keys, tags, buckets)
                 # two documents are enough to show that a text is shared
-                entry = entry[np.r_[True, True, entry[2:] != entry[:-2]][:len(entry)]]
-                at = (entry >> np.uint64(40)).astype(np.int64)
-                cut = np.flatnonzero(np.r_[True, at[1:] != at[:-1]])
-                ends = np.r_[cut[1:], len(entry)]
+                several = np.full(len(low), -1)
+                several[entry] = owner
+                several = np.bincount(entry, several[entry] != owner, len(low)) > 0
+                cut = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]])
+                ends = np.r_[cut[1:], len(low)]
                 yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array(at[cut], pa.int64()), "block_id": pa.array([row["block_id"]] * len(cut), pa.int64()),
-                    "keys": [_low(entry[a:b] >> np.uint64(8)) for a, b in zip(cut, ends)],
-                    "tags": [entry[a:b].astype(np.uint8).tobytes() for a, b in zip(cut, ends)]})
+                    "bucket": pa.array(bucket[cut], pa.int64()), "block_id": pa.array([row["block_id"]] * len(cut), pa.int64()),
+                    "keys": [_low(low[a:b]) for a, b in zip(cut, ends)], "tags": [tags[a:b].tobytes() for a, b in zip(cut, ends)],
+                    "several": [np.packbits(several[a:b]).tobytes() for a, b in zip(cut, ends)]})
     return run
 
 
 def _answer_keys(table: pa.Table) -> pa.Table:
-    """Per block of one bucket: its keys that more than one document has, and which of them to split."""
-    blocks = table.column("block_id").to_pylist()
+    """Per block of one bucket, for its keys in the order sent: is there a partner, and is the key to be split?"""
     keys = [_from_low(x) for x in table.column("keys").to_pylist()]
-    tags = np.frombuffer(b"".join(table.column("tags").to_pylist()), np.uint8)
-    key, owner = np.concatenate(keys), np.repeat(np.arange(len(keys)), [len(k) for k in keys])
-    distinct, place, total = np.unique(key, return_inverse=True, return_counts=True)
-    texts = np.bincount(np.unique(place * 256 + tags) // 256, minlength=len(distinct))
-    # once per block
-    order = np.lexsort((key, owner))
-    order = order[np.r_[True, (key[order][1:] != key[order][:-1]) | (owner[order][1:] != owner[order][:-1])]]
-    order = order[total[place[order]] > 1]
-    key, owner, texts = key[order], owner[order], texts[place[order]]
-    bound = np.searchsorted(owner, np.arange(len(keys) + 1))
-    rows = [(k, a, b) for k, (a, b) in enumerate(zip(bound[:-1], bound[1:])) if b > a]
+    size = [len(k) for k in keys]
+    several = np.concatenate([np.unpackbits(np.frombuffer(x, np.uint8), count=n) for x, n in zip(table.column("several").to_pylist(), size)])
+    tags = np.frombuffer(b"".join(table.column("tags").to_pylist()), np.uint8).reshape(-1, 3).astype(np.uint64)
+    key = np.concatenate(keys)
+    shared = several > 0
+    for side in (0, 1):
+        _, place, total = np.unique(key << np.uint64(8) | tags[:, side], return_inverse=True, return_counts=True)
+        shared |= total[place] > 1
+    # texts of a key that will be sent, told apart by all tags
+    found, place = np.unique(key[shared], return_inverse=True)
+    texts = np.unique(place.astype(np.uint64) << np.uint64(24) | tags[shared] @ np.array([1 << 16, 1 << 8, 1], np.uint64))
+    split = np.zeros(len(key), bool)
+    split[shared] = np.bincount((texts >> np.uint64(24)).astype(np.int64), minlength=len(found))[place] > SPLIT_KEY
+    bound = np.r_[0, np.cumsum(size)]
+    rows = [(k, a, b) for k, (a, b) in enumerate(zip(bound[:-1], bound[1:])) if shared[a:b].any()]
+    blocks = table.column("block_id").to_pylist()
     return pa.table({
         "block_id": pa.array([blocks[k] for k, _, _ in rows], pa.int64()),
         "bucket": pa.array([table.column("bucket")[0].as_py()] * len(rows), pa.int64()),
-        "keys": pa.array([_low(key[a:b]) for _, a, b in rows], pa.binary()),
-        "split": pa.array([np.packbits(texts[a:b] > SPLIT_KEY).tobytes() for _, a, b in rows], pa.binary())})
+        "shared": pa.array([np.packbits(shared[a:b]).tobytes() for _, a, b in rows], pa.binary()),
+        "split": pa.array([np.packbits(split[a:b]).tobytes() for _, a, b in rows], pa.binary())})
 
 
 def _later_copies(blocks: DataFrame) -> DataFrame:
@@ -244,20 +285,18 @@ def _send_texts(scheme: Scheme, buckets: int) -> Callable:
     def run(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                code, split = [], []
-                for a in row["answers"] or []:
-                    low = _from_low(a["keys"])
-                    code.append(low | np.uint64(a["bucket"] << 32))
-                    split.append(np.unpackbits(np.frombuffer(a["split"], np.uint8), count=len(low)))
-                code, split = np.concatenate(code), np.concatenate(split)
-                order = np.argsort(code)
-                code, split = code[order], split[order]
                 ids, text_ends, data = unpack(row)
-                starts, ends, owner, first, last, keys = _runs(scheme, data, text_ends)
-                own = _code(keys, buckets)
-                at = np.minimum(np.searchsorted(code, own), len(code) - 1)
-                shared = (code[at] == own) & ~_copied(row, len(ids))[owner]
-                hot = shared & (split[at] == 1)
+                starts, ends, owner, first, last, keys, tags = _runs(scheme, data, text_ends)
+                fresh = ~_copied(row, len(ids))[owner]
+                owner, first, last, keys, tags = owner[fresh], first[fresh], last[fresh], keys[fresh], tags[fresh]
+                bucket, _, _, entry = _entries(keys, tags, buckets)
+                shared, hot = np.zeros(len(bucket), bool), np.zeros(len(bucket), bool)
+                for a in row["answers"] or []:
+                    lo, hi = np.searchsorted(bucket, [a["bucket"], a["bucket"] + 1])
+                    for bits, name in ((shared, "shared"), (hot, "split")):
+                        bits[lo:hi] = np.unpackbits(np.frombuffer(a[name], np.uint8), count=hi - lo)
+                shared = shared[entry]
+                hot = shared & hot[entry]
                 if hot.any():
                     length = (last - first)[hot]
                     single = np.repeat(first[hot] - np.r_[0, np.cumsum(length)[:-1]], length) + np.arange(length.sum())
@@ -385,11 +424,12 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, describe: Callable, schema:
     blocks = write_blocks(docs, scheme, id_column, text_column)
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(MIN_BUCKETS, total // BUCKET_BYTES)
-    answers = (blocks.mapInArrow(_send_keys(scheme, buckets), "bucket long, block_id long, keys binary, tags binary")
-               .groupBy("bucket").applyInArrow(_answer_keys, "block_id long, bucket long, keys binary, split binary")
-               .groupBy("block_id").agg(F.collect_list(F.struct("bucket", "keys", "split")).alias("answers")))
     copies = stored(_later_copies(blocks), "copies")
     texts = blocks.select("block_id", "ids", "lengths", "n_bytes", "data")
+    answers = (texts.join(copies, "block_id", "left")
+               .mapInArrow(_send_keys(scheme, buckets), "bucket long, block_id long, keys binary, tags binary, several binary")
+               .groupBy("bucket").applyInArrow(_answer_keys, "block_id long, bucket long, shared binary, split binary")
+               .groupBy("block_id").agg(F.collect_list(F.struct("bucket", "shared", "split")).alias("answers")))
     spans = (texts.join(answers.join(copies, "block_id", "left"), "block_id")
              .mapInArrow(_send_texts(scheme, buckets), TEXT_SCHEMA)
              .groupBy("bucket").applyInArrow(_compare(scheme), "block_id long, first binary, last binary")

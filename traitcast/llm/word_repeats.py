@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from traitcast.llm.byte_repeats import _BASE, _INVERSE, _powers, _table
-from traitcast.llm.repeats import Scheme, mix, remove_repeats
+from traitcast.llm.repeats import Scheme, mix, remove_repeats, sliding_least
 
 ROUNDS = 3
 FAR = 1 << 40
@@ -76,29 +76,24 @@ class WordScheme(Scheme):
         blank = np.flatnonzero(np.frombuffer(data, np.uint8) == 32)
         return np.r_[0, blank + 1][:-1], blank
 
-    def keys(self, data, starts, ends):
-        names = word_hashes(data, starts, ends)
+    def names(self, data, starts, ends):
+        return word_hashes(data, starts, ends)
+
+    def keys(self, data, names):
         # words themselves key the windows without any higher symbol
-        low, done = names >> np.uint64(4) | np.uint64(15 << 60), 1
-        while done * 2 <= self.width:
-            low = np.minimum(low[:-done], low[done:])
-            done *= 2
-        best = np.minimum(low[:len(low) - self.width + done], low[self.width - done:]) if self.width > done else low
-        for level, (names, first, last) in enumerate(recompress(names), 1):
+        best, place = sliding_least(names >> np.uint64(4) | np.uint64(15 << 60), self.width)
+        for level, (symbols, first, last) in enumerate(recompress(names), 1):
             # higher symbols win over lower ones, then the smallest name
             reach = min(self.width, 3 * level + 2)
             fits = (first >= 0) & (last - first <= reach)
-            low = np.full(len(starts) + self.width, LARGEST, np.uint64)
-            np.minimum.at(low, first[fits], names[fits] >> np.uint64(4) | np.uint64((15 - level) << 60))
+            low = np.full(len(names), LARGEST, np.uint64)
+            np.minimum.at(low, first[fits], symbols[fits] >> np.uint64(4) | np.uint64((15 - level) << 60))
             # a symbol is inside the windows that start at most `width - reach` words before what settles it
-            span, done = self.width - reach + 1, 1
-            while done * 2 <= span:
-                low = np.minimum(low[:-done], low[done:])
-                done *= 2
-            if span > done:
-                low = np.minimum(low[:done - span], low[span - done:])
-            np.minimum(best, low[:len(best)], out=best)
-        return mix(best)
+            low, where = sliding_least(low, self.width - reach + 1)
+            low, where = low[:len(best)], where[:len(best)]
+            place = np.where(low < best, where, place)
+            best = np.minimum(best, low)
+        return mix(best), place
 
     def window_hashes(self, data, starts, ends):
         h = word_hashes(data, starts, ends)
