@@ -425,7 +425,8 @@ def remove_repeats(docs: DataFrame, scheme: Scheme, describe: Callable, schema:
     total = blocks.agg(F.sum("n_bytes")).first()[0] or 0
     buckets = max(MIN_BUCKETS, total // BUCKET_BYTES)
     copies = stored(_later_copies(blocks), "copies")
-    texts = blocks.select("block_id", "ids", "lengths", "n_bytes", "data")
+    # an inner join adds this filter by itself; with it everywhere, all joins share one shuffle of the blocks
+    texts = blocks.select("block_id", "ids", "lengths", "n_bytes", "data").where("block_id IS NOT NULL")
     answers = (texts.join(copies, "block_id", "left")
                .mapInArrow(_send_keys(scheme, buckets), "bucket long, block_id long, keys binary, tags binary, several binary")
                .groupBy("bucket").applyInArrow(_answer_keys, "block_id long, bucket long, shared binary, split binary")
