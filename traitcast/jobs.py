@@ -10,6 +10,8 @@ back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from traitcast.operators import alignment, metrics as M, splits
 from traitcast.operators.checkpoints import save_marks, class_score_mean
 from traitcast.operators.dictionaries import denormalize
 from traitcast.operators.transpose import to_genotypes
-from traitcast.plans import datasets as D, evaluate as E, predict as P, reports as R
+from traitcast.plans import datasets as D, evaluate as E, panels as N, predict as P, reports as R
+from traitcast.plans.runs import chosen_traits, predict_from_run, run_folder, train_run
 from traitcast.session import write_table
 from traitcast.sources import phenotypes as ph, vcf
 from traitcast.sources.logs import log_history
@@ -212,6 +215,15 @@ def build_training_set(spark: SparkSession, base: str, seed: int = 42, drop_orph
     return write_table(ds, "dataset")
 
 
+def training_features(spark: SparkSession, base: str, height: int = DEFAULT_MAP[0], width: int = DEFAULT_MAP[1],
+                      seed: int = 42) -> DataFrame:
+    """The training and test rows of ``build_training_set`` with their samples' feature maps.
+
+    Maps are built row by row as the result is read; only packed codes are stored and shuffled."""
+    genotypes = write_table(to_genotypes(_lines(spark, base)), "genotypes")
+    return D.attach_features(build_training_set(spark, base, seed), genotypes, height, width)
+
+
 def assign_batches(spark: SparkSession, base: str, batch_size: int = 20, seed: int = 42) -> DataFrame:
     """Mini-batches of each trait's training rows for every epoch, reshuffled per epoch."""
     ds = D.build_training_set(spark, read_table(spark, base, "phenotype_rows"), _lines(spark, base),
@@ -279,7 +291,6 @@ def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> Dat
     from traitcast.session import output_root
     root = output_root(spark)
     if root is not None:
-        import uuid
         P.write_prediction_csv(P.prediction_table(preds, traits), f"{root}/traitcast/result-{uuid.uuid4().hex[:12]}")
     return preds
 
@@ -302,7 +313,6 @@ def prediction_table(spark: SparkSession, base: str) -> DataFrame:
     from traitcast.session import output_root
     root = output_root(spark)
     if root is not None:
-        import uuid
         path = f"{root}/traitcast/result-{uuid.uuid4().hex[:12]}"
         P.write_prediction_csv(t, path)
         return t.sparkSession.read.options(header=True, **P.CSV_TEXT).schema(t.schema).csv(path)
@@ -320,6 +330,33 @@ def prediction_quantiles(spark: SparkSession, base: str) -> DataFrame:
                     "n_samples", "mean").select("trait", "z.p", "z.q", "n_samples", "mean")
 
 
+def model_panel_join(spark: SparkSession, base: str, trait_names: list[str] | None = None) -> DataFrame:
+    """Predictions from VCF files whose variants differ from the models' panel, aligned to it first.
+
+    A panel variant that a file lacks counts as a missing call; each file's absent variants and the
+    predictions are written as tables."""
+    lines, models = _lines(spark, base), read_table(spark, base, "trait_models")
+    headers = vcf.vcf_headers(lines).persist()  # one row per file
+    variants = vcf.vcf_variants(lines, headers).select("file_name", "variant_ord", "variant_id").persist()
+    panels = N.model_panels(read_table(spark, base, "panel_variants"))
+    genotypes = write_table(to_genotypes(lines, headers), "genotypes")
+    absent, predicted = N.predict_by_panel(genotypes, variants, panels, models,
+                                           chosen_traits(_traits(spark, base), trait_names))
+    write_table(absent, "absent_variants")
+    return write_table(predicted, "panel_predictions")
+
+
+def per_variant_effects(spark: SparkSession, base: str, share: float = 0.05) -> DataFrame:
+    """What each variant and code adds to every stored model's scores, ranked by effect within the model."""
+    return N.variant_effects(read_table(spark, base, "trait_models"),
+                             N.model_panels(read_table(spark, base, "panel_variants")), share)
+
+
+def cohort_call_rates(spark: SparkSession, base: str, max_missing: float = 0.1) -> DataFrame:
+    """Shares of missing calls and of each code per file and variant; flags weak panel variants."""
+    return N.call_rates(_lines(spark, base), N.model_panels(read_table(spark, base, "panel_variants")), max_missing)
+
+
 # --- logged model outputs -------------------------------------------------------------------------
 
 def _scored(spark, base):
@@ -471,72 +508,67 @@ def training_report(spark: SparkSession, base: str) -> DataFrame:
 
 # --- training -------------------------------------------------------------------------------------
 
-def _fit(spark, base, traits, height, width, epochs, batch_size, seed, write_run: bool):
-    from traitcast.plans import training as T
-    rows = read_table(spark, base, "phenotype_rows")
-    lines = _lines(spark, base)
-    headers = vcf.vcf_headers(lines)
-    enc = D.encode_traits(spark, rows, traits)
-    samples = vcf.vcf_samples(lines, headers)
-    lab = enc.labels.filter(F.col("label").isNotNull()).select("trait", "row_id", "acid")
-    alignment.check_orphans(alignment.orphans(lab, samples), drop=True)
-    ds = D.split_aligned(spark, D.aligned_labels(enc, samples), traits, seed)
-    ds = write_table(ds.select("trait", "row_id", "acid", "file_name", "sample_idx", "label", "split"), "dataset")
-    geno = write_table(to_genotypes(lines, headers), "genotypes")
-    k = {r["trait"]: r["n"] for r in enc.levels.groupBy("trait").agg(F.count(F.lit(1)).alias("n")).collect()}
-    n_out = {t.name: (1 if t.kind == ph.QUANTITY else max(int(k.get(t.name, 1)), 1)) for t in traits}
-    ep = epochs if isinstance(epochs, dict) else {t.name: int(epochs) for t in traits}
-    hist, heads, confusion = T.fit_heads(spark, ds, geno, traits, n_out, height, width, ep, batch_size, seed)
-    models = T.heads_to_models(spark, heads, enc.levels, enc.ranges, panel_id="training_vcf")
-    write_table(models, "models")
-    if confusion is not None:
-        write_table(confusion, "train_confusion")
-    if write_run:
-        write_table(enc.labels, "labels")
-        write_table(enc.levels, "levels")
-        write_table(enc.ranges, "ranges")
-        write_table(vcf.vcf_variants(lines, headers).select("file_name", "variant_ord", "variant_id"), "variant_list")
-    return hist
+def _train(spark, base, traits, run_id=None, **params) -> tuple[str, DataFrame]:
+    """Train on the stored tables, whose sheets are known to list accessions without genotypes."""
+    folder = run_folder(spark, run_id or uuid.uuid4().hex[:12])
+    history = train_run(spark, _lines(spark, base), read_table(spark, base, "phenotype_rows"), traits, folder,
+                        drop_orphans=True, **params)
+    return folder, history
+
+
+def _trait_of_kind(spark, base, name: str, kind: str) -> list[ph.Trait]:
+    traits = chosen_traits(_traits(spark, base), [name])
+    if traits[0].kind != kind:
+        raise ValueError(f"{name!r} is not of kind {kind!r}")
+    return traits
 
 
 def fit_quantity_trait(spark: SparkSession, base: str, trait: str = "seed_protein", height: int = 206,
                        width: int = 206, epochs: int = 5, batch_size: int = 20, seed: int = 42) -> DataFrame:
     """Fit a linear head to one quantity trait; per-epoch losses, test MSE and r."""
-    traits = [t for t in _traits(spark, base) if t.name == trait and t.kind == ph.QUANTITY]
-    if not traits:
-        raise ValueError(f"{trait!r} is not a configured quantity trait")
-    h = _fit(spark, base, traits, height, width, epochs, batch_size, seed, write_run=False)
+    _, h = _train(spark, base, _trait_of_kind(spark, base, trait, ph.QUANTITY), height=height, width=width,
+                  epochs=epochs, batch_size=batch_size, seed=seed)
     return h.select("trait", "epoch", "train_loss", "test_loss", "mse", "r")
 
 
 def fit_quality_trait(spark: SparkSession, base: str, trait: str = "flower_color", height: int = 206,
                       width: int = 206, epochs: int = 5, batch_size: int = 20, seed: int = 42) -> DataFrame:
     """Fit a linear multi-class head to one quality trait; per-epoch losses and test class metrics."""
-    traits = [t for t in _traits(spark, base) if t.name == trait and t.kind == ph.QUALITY]
-    if not traits:
-        raise ValueError(f"{trait!r} is not a configured quality trait")
-    h = _fit(spark, base, traits, height, width, epochs, batch_size, seed, write_run=False)
+    _, h = _train(spark, base, _trait_of_kind(spark, base, trait, ph.QUALITY), height=height, width=width,
+                  epochs=epochs, batch_size=batch_size, seed=seed)
     return h.select("trait", "epoch", "train_loss", "test_loss", "acc", "precision", "recall", "f1")
 
 
 def train_traits(spark: SparkSession, base: str, height: int = 206, width: int = 206, batch_size: int = 20,
-                 seed: int = 42) -> DataFrame:
+                 seed: int = 42, run_id: str | None = None) -> DataFrame:
     """Train one head per configured trait for its configured epochs; history with save marks.
 
-    Labels, dictionaries, the variant list, the kept models, the history and the best-epoch
-    records are written with the run."""
-    from traitcast.operators.checkpoints import best_rows
-    traits = _traits(spark, base)
-    h = _fit(spark, base, traits, height, width, {t.name: t.epochs for t in traits}, batch_size, seed,
-             write_run=True)
-    h = write_table(h, "train_history")
-    kinds = ph.traits_frame(spark, traits).select("trait", "kind")
-    best = best_rows(h.join(F.broadcast(kinds), "trait").withColumn("_s", E.selection_score()), ["trait"], "_s")
-    write_table(best.drop("_s", "kind"), "train_best_epochs")
+    Models, dictionaries, variant list, labels, history, best epochs and confusion are stored as one run."""
+    _, h = _train(spark, base, _traits(spark, base), run_id, height=height, width=width, batch_size=batch_size,
+                  seed=seed)
     return h.select("trait", "epoch", "train_loss", "test_loss", "mse", "r", "acc", "precision", "recall", "f1",
                     "saved")
 
 
+def train_and_predict(spark: SparkSession, base: str, run_id: str | None = None, trait_names: list[str] | None = None,
+                      height: int = 206, width: int = 206, seed: int = 42) -> DataFrame:
+    """Train the named traits (default: all configured), store the run, and predict every sample from it.
+
+    The result is also written as CSV in the run's folder, one row per sample and one column per trait.
+    For VCF and sheet files instead of tables, pass ``read_vcf`` and ``read_trait_sheets`` to ``train_run``."""
+    traits = chosen_traits(_traits(spark, base), trait_names)
+    folder, _ = _train(spark, base, traits, run_id, height=height, width=width, seed=seed)
+    predict_from_run(spark, folder, traits).write.parquet(f"{folder}/predictions")
+    out = spark.read.parquet(f"{folder}/predictions")
+    P.write_prediction_csv(P.prediction_table(out, traits), f"{folder}/result")
+    return out
+
+
+def predict_run(spark: SparkSession, base: str, run_id: str, trait_names: list[str] | None = None) -> DataFrame:
+    """Predict the samples of an earlier training run with its models, without training again."""
+    return predict_from_run(spark, run_folder(spark, run_id), chosen_traits(_traits(spark, base), trait_names))
+
+
 # --- streaming ------------------------------------------------------------------------------------
 
 def _stream_root(spark, name):

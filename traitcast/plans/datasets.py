@@ -37,12 +37,6 @@ def encode_traits(spark: SparkSession, rows: DataFrame, traits: list[Trait]) ->
     return Encoded(values, levels, ranges, labels)
 
 
-def write_dictionaries(enc: Encoded, path: str) -> None:
-    """Store the level and range dictionaries with the training run (read back for prediction)."""
-    enc.levels.write.mode("overwrite").parquet(f"{path}/levels")
-    enc.ranges.write.mode("overwrite").parquet(f"{path}/ranges")
-
-
 def aligned_labels(enc: Encoded, samples: DataFrame) -> DataFrame:
     """Labelled rows (non-null label) matched to samples: trait, row_id, acid, file_name, sample_idx, label, kind."""
     lab = enc.labels.filter(F.col("label").isNotNull())
@@ -61,7 +55,7 @@ def split_aligned(spark: SparkSession, aligned: DataFrame, traits: list[Trait],
 
 
 def build_training_set(spark: SparkSession, rows: DataFrame, lines: DataFrame, traits: list[Trait],
-                       seed: int = 42, drop_orphans: bool = True) -> DataFrame:
+                       seed: int = 42, drop_orphans: bool = False) -> DataFrame:
     """``trait, row_id, acid, file_name, sample_idx, label, split`` for every configured trait.
 
     Labelled accessions without genotypes fail the job unless ``drop_orphans``."""
