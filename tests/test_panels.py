@@ -3,6 +3,7 @@
 import numpy as np
 
 from traitcast.plans.panels import model_panels, predict_by_panel, variant_effects
+from traitcast.plans.predict import panel_agreement
 from traitcast.sources.phenotypes import Trait
 
 
@@ -40,3 +41,12 @@ def test_order_copies_and_other_variants_change_nothing(spark):
         assert abs(total - value[file]) < 1e-8
     assert sorted(r["effect_rank"] for r in effects.values()) == [1, 2, 3]
     assert [r["top"] for r in sorted(effects.values(), key=lambda r: -r["effect"])] == [True, False, False]
+
+
+def test_file_without_valid_rows_disagrees_with_the_panel(spark):
+    panel = spark.createDataFrame([(0, "C", 1)], "variant_idx int, chrom string, pos long")
+    variants = spark.createDataFrame([("full", 1, "C", 1)], "file_name string, variant_ord int, chrom string, pos long")
+    files = spark.createDataFrame([("full",), ("empty",)], "file_name string")
+    got = {r["file_name"]: (r["n_rows"], r["n_missing"], r["agrees"])
+           for r in panel_agreement(variants, panel, files).collect()}
+    assert got == {"full": (1, 0, True), "empty": (0, 1, False)}

@@ -38,6 +38,16 @@ def _lines(spark, base):
     return read_table(spark, base, "vcf_lines")
 
 
+def _headers(lines: DataFrame) -> DataFrame:
+    """The files' headers, stored so that later steps don't look for them in the text again."""
+    return write_table(vcf.vcf_headers(lines), "headers")
+
+
+def _fixed(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The fixed fields of all variant rows, stored: a small part of the text that several steps read."""
+    return write_table(vcf.vcf_fixed(lines, headers), "fixed_fields")
+
+
 def _traits(spark, base) -> list[ph.Trait]:
     return ph.load_traits(read_table(spark, base, "trait_config"))
 
@@ -55,7 +65,9 @@ def vcf_samples(spark: SparkSession, base: str) -> DataFrame:
 
 def vcf_variants(spark: SparkSession, base: str) -> DataFrame:
     """Valid variant rows in file order with key and fixed fields."""
-    return vcf.vcf_variants(_lines(spark, base))
+    lines = _lines(spark, base)
+    headers = _headers(lines)
+    return vcf.vcf_variants(lines, headers, _fixed(lines, headers))
 
 
 def vcf_quarantine(spark: SparkSession, base: str) -> DataFrame:
@@ -66,27 +78,31 @@ def vcf_quarantine(spark: SparkSession, base: str) -> DataFrame:
 def vcf_calls(spark: SparkSession, base: str) -> DataFrame:
     """One coded call per valid row and sample, written as the calls table."""
     lines = _lines(spark, base)
-    headers = vcf.vcf_headers(lines)
-    write_table(vcf.vcf_quarantine(lines, headers), "quarantine")
-    c = vcf.vcf_calls(lines, headers).select("file_name", "sample_id", "variant_ord", "variant_id", "gt", "code")
+    headers = _headers(lines)
+    fixed = _fixed(lines, headers)
+    write_table(vcf.vcf_quarantine(lines, headers, fixed), "quarantine")
+    c = vcf.vcf_calls(lines, headers, fixed).select("file_name", "sample_id", "variant_ord", "variant_id", "gt", "code")
     return write_table(c, "calls")
 
 
 def vcf_genotypes(spark: SparkSession, base: str) -> DataFrame:
     """One packed row of codes per sample, written as the genotype table."""
-    g = to_genotypes(_lines(spark, base)).select("file_name", "sample_id", "n_variants", "codes")
+    lines = _lines(spark, base)
+    g = to_genotypes(lines, _headers(lines)).select("file_name", "sample_id", "n_variants", "codes")
     return write_table(g, "genotypes")
 
 
 def vcf_code_census(spark: SparkSession, base: str) -> DataFrame:
     """Calls per variant id and exact call text, with the code that text gets."""
-    c = vcf.vcf_calls(_lines(spark, base))
+    lines = _lines(spark, base)
+    c = vcf.vcf_calls(lines, _headers(lines), numbered=False)
     return c.groupBy("variant_id", "gt").agg(F.first("code").alias("code"), F.count(F.lit(1)).alias("n_calls"))
 
 
 def sample_call_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per sample: calls per code, missing calls and the heterozygous share."""
-    c = vcf.vcf_calls(_lines(spark, base))
+    lines = _lines(spark, base)
+    c = vcf.vcf_calls(lines, _headers(lines), numbered=False)
     g = c.groupBy("file_name", "sample_idx", "sample_id").agg(
         F.count(F.lit(1)).alias("n_calls"),
         *[F.sum(F.when(F.col("code") == k, 1).otherwise(0)).cast("long").alias(f"n_code{k}") for k in (1, 2, 3)],
@@ -97,20 +113,25 @@ def sample_call_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def resize_codes(spark: SparkSession, base: str, n: int = DEFAULT_MAP[0] * DEFAULT_MAP[1]) -> DataFrame:
     """Each sample's codes repeated or cut cyclically to exactly n cells."""
-    g = to_genotypes(_lines(spark, base)).filter(F.col("n_variants") > 0)
+    lines = _lines(spark, base)
+    g = to_genotypes(lines, _headers(lines)).filter(F.col("n_variants") > 0)
     return g.select("file_name", "sample_id", resize_expr(F.col("codes"), n).alias("resized"))
 
 
 def feature_maps(spark: SparkSession, base: str, height: int = DEFAULT_MAP[0], width: int = DEFAULT_MAP[1]
                  ) -> DataFrame:
     """Each sample's channel-first three-channel feature map at H x W."""
-    g = to_genotypes(_lines(spark, base)).filter(F.col("n_variants") > 0)
+    lines = _lines(spark, base)
+    g = to_genotypes(lines, _headers(lines)).filter(F.col("n_variants") > 0)
     return g.select("file_name", "sample_id", feature_map(F.col("codes"), height, width).alias("features"))
 
 
 def panel_agreement(spark: SparkSession, base: str) -> DataFrame:
     """Each VCF file's variant rows checked against the model panel."""
-    return P.panel_agreement(vcf.vcf_variants(_lines(spark, base)), read_table(spark, base, "panel_variants"))
+    lines = _lines(spark, base)
+    headers = _headers(lines)
+    return P.panel_agreement(vcf.vcf_variants(lines, headers, _fixed(lines, headers)),
+                             read_table(spark, base, "panel_variants"), headers)
 
 
 # --- trait sheets ---------------------------------------------------------------------------------
@@ -260,7 +281,8 @@ def resolve_traits(spark: SparkSession, base: str, names: list[str] | None = Non
 
 def score_models(spark: SparkSession, base: str, batch_size: int = 256) -> DataFrame:
     """Raw output vectors of every stored model version on every genotyped sample."""
-    g = to_genotypes(_lines(spark, base))
+    lines = _lines(spark, base)
+    g = to_genotypes(lines, _headers(lines))
     from traitcast.operators.scoring import score_models as run
     return run(g, read_table(spark, base, "trait_models"), batch_size)
 
@@ -274,20 +296,17 @@ def _predictions(spark, base, batch_size=256):
 def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> DataFrame:
     """Every configured trait predicted for every genotyped sample; the CSV result file is written."""
     lines = _lines(spark, base)
-    headers = vcf.vcf_headers(lines).persist()  # one row per file, reused by every step below
-    fixed = vcf.vcf_fixed(lines, headers).persist()  # narrow: fixed fields and widths only
+    headers = _headers(lines)
+    fixed = _fixed(lines, headers)
     write_table(vcf.vcf_quarantine(lines, headers, fixed), "quarantine")
-    write_table(P.panel_agreement(vcf.vcf_variants(lines, headers, fixed), read_table(spark, base, "panel_variants")),
-                "panel_agreement")
-    fixed.unpersist()
+    write_table(P.panel_agreement(vcf.vcf_variants(lines, headers, fixed), read_table(spark, base, "panel_variants"),
+                                  headers), "panel_agreement")
     traits = _traits(spark, base)
     preds = write_table(P.predict(to_genotypes(lines, headers), read_table(spark, base, "trait_models"), traits,
                                   batch_size), "predictions")
     from traitcast.session import output_root
     if output_root(preds.sparkSession) is None:
         preds = preds.persist()
-    else:
-        headers.unpersist()
     from traitcast.session import output_root
     root = output_root(spark)
     if root is not None:
@@ -336,8 +355,8 @@ def model_panel_join(spark: SparkSession, base: str, trait_names: list[str] | No
     A panel variant that a file lacks counts as a missing call; each file's absent variants and the
     predictions are written as tables."""
     lines, models = _lines(spark, base), read_table(spark, base, "trait_models")
-    headers = vcf.vcf_headers(lines).persist()  # one row per file
-    variants = vcf.vcf_variants(lines, headers).select("file_name", "variant_ord", "variant_id").persist()
+    headers = _headers(lines)
+    variants = write_table(vcf.vcf_variants(lines, headers, _fixed(lines, headers)), "variants")
     panels = N.model_panels(read_table(spark, base, "panel_variants"))
     genotypes = write_table(to_genotypes(lines, headers), "genotypes")
     absent, predicted = N.predict_by_panel(genotypes, variants, panels, models,

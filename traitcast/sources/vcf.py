@@ -106,14 +106,14 @@ def vcf_quarantine(lines: DataFrame, headers: DataFrame | None = None, fixed: Da
         F.col("expected").cast("int").alias("expected"), F.get(F.col("fixed"), 0).alias("chrom"))
 
 
-def vcf_valid_rows(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def vcf_valid_rows(lines: DataFrame, headers: DataFrame | None = None, fixed: DataFrame | None = None) -> DataFrame:
     """Valid variant rows with ``variant_ord``: ``file_name, line_no, variant_ord, fields, expected``.
 
     Rows are numbered on the narrow line keys and the numbers joined back, so the
     wide rows move at most once (not at all when the key table is broadcast)."""
     h = headers if headers is not None else vcf_headers(lines)
     b = vcf_body(lines, h).filter("valid").drop("valid", "n_fields")
-    return b.join(variant_ordinals(lines, h), ["file_name", "line_no"])
+    return b.join(variant_ordinals(lines, h, fixed), ["file_name", "line_no"])
 
 
 def variant_key(fields: str = "fields") -> F.Column:
@@ -135,11 +135,16 @@ def vcf_variants(lines: DataFrame, headers: DataFrame | None = None, fixed: Data
         F.get(f, 3).alias("ref"), F.get(f, 4).alias("alt"), F.get(f, 6).alias("filter"), F.get(f, 8).alias("format"))
 
 
-def vcf_calls(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def vcf_calls(lines: DataFrame, headers: DataFrame | None = None, fixed: DataFrame | None = None,
+              numbered: bool = True) -> DataFrame:
     """One coded call per valid row and header sample:
-    ``file_name, sample_idx, sample_id, variant_ord, variant_id, gt, code``."""
+    ``file_name, sample_idx, sample_id, variant_ord, variant_id, gt, code``.
+
+    Without ``numbered``, ``variant_ord`` is null and the rows are not ranked, which saves a pass over the text."""
     h = headers if headers is not None else vcf_headers(lines)
-    v = vcf_valid_rows(lines, h).join(h.select("file_name", "samples"), "file_name")
+    valid = vcf_valid_rows(lines, h, fixed) if numbered else vcf_body(lines, h).filter("valid").withColumn(
+        "variant_ord", F.lit(None).cast("int"))
+    v = valid.join(h.select("file_name", "samples"), "file_name")
     calls = v.select(
         "file_name", "variant_ord", variant_key().alias("variant_id"),
         F.posexplode_outer(F.arrays_zip(F.col("samples").alias("sample_id"),
