@@ -49,5 +49,16 @@ def test_quotes_link_replies(spark):
     got = {r.message_id: tuple(r) for r in link_quotations(spark.createDataFrame([(*r, 0) for r in rows], "message_id long, text string, turn int")).collect()}
     assert got == {1: (1, 0, 1, None, "Where is the  key?\nI need it."), 2: (1, 1, 2, 1, "Under the mat."), 3: (1, 2, 3, 2, "Thanks!"),
                    4: (1, 1, 4, 1, "Me too."), 5: (5, 0, 5, None, "Hm."), 6: (6, 0, 6, None, ""), 7: (7, 0, 7, None, ""),
-                   8: (8, 0, 8, None, "Thanks!"), 9: (1, 3, 9, 3, "Welcome.")}
+                   8: (8, 0, 8, None, "Thanks!"), 9: (8, 1, 9, 8, "Welcome.")}
     assert link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
+
+
+def test_same_words_in_several_conversations(spark):
+    # made-up messages: every conversation has the same replies, told apart by its first message or by time alone
+    rows = []
+    for k in range(40):
+        question = f"Where is key {k}?"
+        rows += [(k, question), (100 + k, f"> {question}\nUnder the mat."), (200 + k, f">> {question}\n> Under the mat.\nThanks!"),
+                 (300 + k, f">>> {question}\n>> Under the mat.\n> Thanks!\nWelcome."), (1000 + 2 * k, "Hello."), (1001 + 2 * k, "> Hello.\nHi.")]
+    got = {r.message_id: (r.conversation_id, r.turn) for r in link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert got == {t * 100 + k: (k, t) for k in range(40) for t in range(4)} | {1000 + 2 * k + t: (1000 + 2 * k, t) for k in range(40) for t in range(2)}
