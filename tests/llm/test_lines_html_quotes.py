@@ -15,10 +15,10 @@ def test_recurring_templates_go_and_prose_stays(spark):
     texts = [(r.doc_id, r.text) for r in got.collect()]
     assert len(texts) == len(rows)
     for k in range(1, 20):
-        assert (k, f"Prose number {'abcdefghijklmnopqrst'[k]} stands alone here.\nOk.") in texts
+        assert (k, f"Prose number {'abcdefghijklmnopqrst'[k]} stands alone here.") in texts
     assert (50, None) in texts and (51, "") in texts and texts.count((52, "One of a kind line.")) == 2
     whole = "\n".join(t or "" for _, t in texts)
-    assert whole.count("Printed on page") == whole.count("Please write to") == whole.count("All rights reserved.") == 1
+    assert whole.count("Printed on page") == whole.count("Please write to") == whole.count("All rights reserved.") == whole.count("Ok.") == 1
     assert drop_template_lines(docs.limit(0)).count() == 0
 
 

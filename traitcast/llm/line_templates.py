@@ -103,12 +103,12 @@ def recurring_lines(lines: DataFrame, least_documents: int) -> DataFrame:
     return named.join(kept, "template").select("leaf", "line", "template")
 
 
-def drop_template_lines(docs: DataFrame, least_documents: int = 10, least_tokens: int = 3, id_column: str = "doc_id",
+def drop_template_lines(docs: DataFrame, least_documents: int = 10, least_tokens: int = 1, id_column: str = "doc_id",
                         text_column: str = "text") -> DataFrame:
     """`docs` with the lines of recurring templates removed from `text_column`, all columns and rows kept.
 
     A template recurs if at least `least_documents` documents have it; its first line by document id and place
-    stays, and so do lines under `least_tokens` tokens. Null and empty texts stay as they are; rows equal in id
+    stays, and so do blank lines and any under `least_tokens` tokens. Null and empty texts stay as they are; rows equal in id
     and text lose the same lines."""
     ship_package(docs.sparkSession)
     text = F.col(text_column).cast("string")
