@@ -22,6 +22,14 @@ def test_recurring_templates_go_and_prose_stays(spark):
     assert drop_template_lines(docs.limit(0)).count() == 0
 
 
+def test_templates_count_documents(spark):
+    # made-up price list: one document, also as repeated rows, has a template twelve times; others share only its first words
+    words = "ash bay elm fir fig oak yew box nut pea rye hop".split()
+    prices = "\n".join(f"The price of fine {w} fell again today." for w in words)
+    rows = [(0, prices)] * 12 + [(k + 1, f"The price of {w}a {w}b {w}c {w}d {w}e") for k, w in enumerate(words)]
+    assert sorted(map(tuple, drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == sorted(rows)
+
+
 PAGE = ("<html><head><title>T x</title><script>if (a<b) '</p>'</script></head><body><header>Site name</header><nav><a href=/>Home page</a></nav>"
         "<div class='cookie-notice'>We use cookies here</div><article><h1>Big&nbsp;title &amp; more</h1><p>First  words\nof<br>text <b>bold</b>.<p>Second one."
         "<div class=ad>Buy this now</div><p>Third &lt;one&gt;.</p><form>Your mail <input></form></article><section id=comments><p>I disagree with this"

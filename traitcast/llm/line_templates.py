@@ -9,6 +9,7 @@ is, all others go.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,20 @@ def parsed_lines(text: bytes, least_tokens: int) -> dict[bytes, tuple[int, list[
     return out
 
 
+def repeated_places(lines: dict[bytes, tuple[int, list[int]]]) -> dict[bytes, list[int]]:
+    """Places of a document's lines where an earlier line of the same leaf has the same token."""
+    shared = Counter(leaf for leaf, _ in lines.values())
+    seen: dict[int, set[tuple[int, bytes]]] = {}
+    out = {}
+    for masked, (leaf, _) in lines.items():
+        if shared[leaf] > 1:
+            tokens = set(enumerate(masked.split(b" ")))
+            earlier = seen.setdefault(leaf, set())
+            out[masked] = [k for k, _ in tokens & earlier]
+            earlier |= tokens
+    return out
+
+
 def _text(value) -> bytes:
     return value.as_buffer().to_pybytes() if value.is_valid and len(value.as_buffer()) else b""
 
@@ -75,22 +90,29 @@ def _lines(least_tokens: int, leaves):
             common[part * (_PART_BITS // 8):(part + 1) * (_PART_BITS // 8)] = np.frombuffer(bits, np.uint8)
         common = memoryview(common)
         for batch in batches:
-            rows = [(leaf, masked.decode("utf-8", "replace"), i, key, at)
-                    for i, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2))
-                    for masked, (leaf, at) in parsed_lines(_text(text), least_tokens).items()
-                    if common[leaf % FILTER_BITS >> 3] >> (7 - leaf % 8) & 1]
+            rows = []
+            for i, key, row, text in zip(*(batch.column(k).to_pylist() for k in range(3)), batch.column(3)):
+                lines = {masked: (leaf, at) for masked, (leaf, at) in parsed_lines(_text(text), least_tokens).items()
+                         if common[leaf % FILTER_BITS >> 3] >> (7 - leaf % 8) & 1}
+                again = repeated_places(lines)
+                rows += [(leaf, masked.decode("utf-8", "replace"), i, key, row, at, again.get(masked, [])) for masked, (leaf, at) in lines.items()]
             for a in range(0, len(rows), 20_000):
                 columns = zip(*rows[a:a + 20_000])
-                types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["leaf", "line", "doc_id", "document", "at"])
+                types = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["leaf", "line", "doc_id", "document", "row", "at", "again"])
     return run
 
 
 def recurring_lines(lines: DataFrame, least_documents: int) -> DataFrame:
-    """(leaf, line, template) for the distinct masked lines whose template enough documents have."""
+    """(leaf, line, template) for the distinct masked lines whose template has enough lines; templates are hashes.
+
+    `lines` has every document once. Several lines of a template may be of one document."""
     distinct = stored(lines.groupBy("leaf", "line").agg(F.count("*").alias("n")), "lines")
     tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
-    common = (tokens.groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
+    # a document counts once for a token, however many of its lines have it there
+    again = (lines.where(F.size("again") > 0).select("leaf", F.split("line", " ").alias("tokens"), F.explode("again").alias("place"))
+             .select("leaf", "place", F.get("tokens", F.col("place")).alias("token"), F.lit(-1).cast("long").alias("n")))
+    common = (tokens.select("leaf", "place", "token", "n").union(again).groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
               .where((F.col("support") >= least_documents) & (F.col("token") != "<*>")).drop("support"))
     # the numbers of a line's constant places; the tokens there follow from the line
     constant = tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "line").agg(F.collect_set("place").alias("constant"))
@@ -98,8 +120,8 @@ def recurring_lines(lines: DataFrame, least_documents: int) -> DataFrame:
     template = F.array_join(F.transform(split, lambda t, k: F.when(F.array_contains("constant", k), t).otherwise("<*>")), " ")
     # a template with few constant tokens says little about its lines
     solid = (F.size("constant") == F.size(split)) | ((F.size("constant") >= 4) & (F.size("constant") >= 0.7 * F.size(split)))
-    named = distinct.join(constant, ["leaf", "line"]).where(solid).select("leaf", "line", "n", template.alias("template"))
-    kept = named.groupBy("template").agg(F.sum("n").alias("documents")).where(F.col("documents") >= least_documents)
+    named = distinct.join(constant, ["leaf", "line"]).where(solid).select("leaf", "line", "n", F.xxhash64(template).alias("template"))
+    kept = named.groupBy("template").agg(F.sum("n").alias("lines")).where(F.col("lines") >= least_documents)
     return named.join(kept, "template").select("leaf", "line", "template")
 
 
@@ -118,12 +140,18 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 10, least_tokens
     leaves = stored(leaves, "leaves")
     # the filter lets some lines of other leaves through, which the join takes out
     common = docs.sparkSession.sparkContext.broadcast(leaf_filter(leaves))
-    lines = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), document.alias("document"), text.alias("text"))
-                   .mapInArrow(_lines(least_tokens, common), "leaf long, line string, doc_id long, document long, at array<int>")
+    lines = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), document.alias("document"),
+                               F.monotonically_increasing_id().alias("row"), text.alias("text"))
+                   .mapInArrow(_lines(least_tokens, common), "leaf long, line string, doc_id long, document long, row long, at array<int>, again array<int>")
                    .join(leaves, "leaf", "left_semi"), "shared-lines")
-    found = stored(lines.join(recurring_lines(lines, least_documents), ["leaf", "line"])
+    # rows equal in id and text are one document
+    repeated = stored(lines.groupBy("document").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+                      .select("document", "first"), "repeated-documents")
+    once = lines.join(repeated, "document", "left").where("first is null or row = first").drop("first")
+    found = stored(once.join(recurring_lines(once, least_documents), ["leaf", "line"])
                    .select("template", "doc_id", "document", F.explode("at").alias("at")), "template-lines")
-    first = found.groupBy("template").agg(F.min(F.struct("doc_id", "document", "at")).alias("first"))
+    first = (found.groupBy("template", "document").agg(F.min(F.struct("doc_id", "document", "at")).alias("first"))
+             .groupBy("template").agg(F.count("*").alias("documents"), F.min("first").alias("first")).where(F.col("documents") >= least_documents))
     gone = (found.join(first, "template").where((F.col("document") != F.col("first.document")) | (F.col("at") != F.col("first.at")))
             .groupBy("document").agg(F.collect_set("at").alias("gone")))
     # names that no column of `docs` can have taken
