@@ -49,6 +49,20 @@ def test_article_text(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_parts_around_the_article_stay():
+    # made-up pages
+    weights = learn_weights([PAGE] * 3)
+    want = "Big title & more\nFirst words of text bold.\nSecond one.\nThird <one>."
+    for tag in ("div class='content has-sidebar'", "div class=elementor-widget", "div class=widget", "div id=sidebar", "form"):
+        around = PAGE.replace("<article>", f"<{tag}><article>").replace("</article>", f"</article></{tag.split()[0]}>")
+        assert main_text(around, weights) == want, tag
+    assert main_text(PAGE.replace("<h1>", "<div class='entry-header'><h1>").replace("</h1>", "</h1></div>"), weights) == want
+    text = "Many words of the story stand in this long paragraph."
+    assert main_text(f"<body><form><nav>Home</nav><div><p>{text}</p></div></form></body>", weights) == text
+    comments = "<p>I disagree with all of this.</p>" * 30
+    assert main_text(PAGE.replace("<p>I disagree with this", f"<article>{comments}</article>"), weights) == want
+
+
 def test_quotes_link_replies(spark):
     # made-up messages
     rows = [(1, "Where is the  key?\nI need it."), (2, "> Where is the key?\n> I need it.\nUnder the mat."),

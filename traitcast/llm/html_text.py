@@ -2,7 +2,8 @@
 
 Words score for the article and tags against it, by weights learned from pages whose markup names the article.
 One scan over a page finds the contiguous stretch with the highest sum. Menus, adverts, forms, scripts and
-reader comments inside the stretch are left out by their element or its class and id.
+reader comments inside the stretch are left out by their element or its class and id, unless that element holds
+the article itself.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter, defaultdict
+from dataclasses import dataclass
 from math import log
 
 import pyarrow as pa
@@ -24,10 +26,13 @@ SAMPLE_PAGES = 500
 RAW = {"script", "style", "noscript", "template", "textarea", "iframe", "svg", "title", "object", "select"}
 #: Elements that never belong to the article.
 ASIDE = RAW | {"nav", "header", "footer", "aside", "form", "button", "head", "dialog", "menu"}
-#: Words in a class, id or role that mark such parts.
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|consent|copyright|disqus|footer|"
-                         r"header|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|pager|pagination|popup|promo\w*|related|"
-                         r"replies|respond|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Classes, ids and roles of reader comments.
+COMMENT_NAMES = re.compile(r"comments?(?:-?(?:list|area|section|form|thread))?|disqus(?:-thread)?|replies|respond", re.I)
+#: Classes, ids and roles of such parts, as whole names: `has-sidebar` or `entry-header` say nothing of the kind.
+ASIDE_NAMES = re.compile(COMMENT_NAMES.pattern + r"|ads?|ad-(?:slot|unit|container|banner)|advert(?:s|isements?|ising)?|banner|breadcrumbs?|"
+                         r"cookies?(?:-(?:notice|banner|consent|bar))?|consent|copyright|(?:site-|main-)?(?:footer|header|menu|nav|navigation|sidebar)|"
+                         r"login|masthead|modal|navbar|newsletter(?:-signup)?|notices?|pager|pagination|popup|promo(?:s|tions?)?|related(?:-(?:posts|articles|links))?|"
+                         r"search(?:-form)?|(?:share|sharing|social)(?:-(?:buttons|links|icons|bar))?|signup|sponsor(?:s|ed)?|subscribe|toolbar|widget", re.I)
 #: Elements that begin a block of text of their own.
 BLOCK = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset", "figcaption",
          "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "p",
@@ -38,12 +43,60 @@ NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 SPACE = re.compile(r"[A-Z][a-z]+(?=[A-Z])")
 
 
-def tokens(page: str):
+@dataclass
+class Part:
+    """An article, or an element that would be left out, with the words before its start and its end."""
+    start: int
+    article: bool
+    comments: bool
+    before: int
+    end: int = 0
+    after: int = 0
+
+    def words(self) -> int:
+        return self.after - self.before
+
+    def holds(self, other: Part) -> bool:
+        return self.start <= other.start and other.end <= self.end
+
+
+def shown_parts(parts: list[Part], words: int, plain: int) -> set[int]:
+    """Starts of the parts that hold the article, or most of a page's `words`, and so must not be left out.
+
+    The article is the longest one outside reader comments, if no more words (`plain`) stand outside all parts.
+    Comments beside an article stay out even if they are longer."""
+    comments = [p for p in parts if p.comments]
+    articles = [p for p in parts if p.article and not any(c.holds(p) for c in comments)]
+    main = max(articles, key=Part.words, default=None)
+    return {p.start for p in parts if not p.article and (
+        main and p.holds(main) and main.words() >= plain or 2 * p.words() > words and not (p.comments and main))}
+
+
+def tokens(page: str) -> list[tuple[str, str, str, bool]]:
     """(kind, context, text, in article) of every tag and text: kind is a tag like `p` or `/p`, or empty for text.
 
-    The context is the nearest block element, or `-` within parts that never belong to the article."""
-    open_: list[tuple[str, bool]] = []
-    aside = article = at = 0
+    The context is the nearest block element, or `-` within parts that don't belong to the article."""
+    parts: list[Part] = []
+    out = list(_scan(page, set(), parts))
+    if not any(not p.article for p in parts[1:]):
+        return out
+    plain = sum(len(text.split()) for kind, context, text, _ in out if not kind and context != "-")
+    shown = shown_parts(parts[1:], parts[0].words(), plain)
+    return list(_scan(page, shown, [])) if shown else out
+
+
+def _scan(page: str, shown: set[int], parts: list[Part]):
+    """Tokens of a page where the parts that start at `shown` are not left out; `parts` gets the page, its articles and such parts."""
+    open_: list[tuple[str, bool, Part | None]] = []
+    aside = article = at = words = 0
+    parts.append(Part(0, False, False, 0))
+
+    def close() -> tuple[str, bool]:
+        name, hidden, part = open_.pop()
+        if part:
+            part.end, part.after = at, words
+        return name, hidden
+
     block = ""
     while m := TOKEN.match(page, at):
         at = m.end()
@@ -51,19 +104,21 @@ def tokens(page: str):
         if name is None:
             # comments, declarations and tags that never end hold no text
             if m[0] == "<" or m[0][0] != "<":
+                if not open_ or open_[-1][0] not in RAW:
+                    words += len(m[0].split())
                 yield "", "-" if aside else block, m[0], article > 0
             continue
         name = name.lower()
         if m[1]:
-            if any(n == name for n, _ in open_):
+            if any(n == name for n, *_ in open_):
                 yield "/" + name, "-" if aside else block, "", article > 0
                 while True:
-                    n, hidden = open_.pop()
+                    n, hidden = close()
                     aside -= hidden
                     article -= n == "article"
                     if n == name:
                         break
-                block = next((n for n, _ in reversed(open_) if n in BLOCK), "")
+                block = next((n for n, *_ in reversed(open_) if n in BLOCK), "")
             else:
                 yield "/" + name, "-" if aside else block, "", article > 0
             continue
@@ -72,14 +127,19 @@ def tokens(page: str):
             continue
         if name == "p" or name == "li":
             # both end an open element of their kind
-            if any(n == name for n, _ in open_[-4:]) and next(n for n, _ in reversed(open_) if n in BLOCK) == name:
+            if any(n == name for n, *_ in open_[-4:]) and next(n for n, *_ in reversed(open_) if n in BLOCK) == name:
                 while open_[-1][0] != name:
-                    aside -= open_.pop()[1]
-                aside -= open_.pop()[1]
-        named = " ".join(x for g in NAMES.findall(m[3]) for x in g if x) if "=" in m[3] else ""
-        hidden = name in ASIDE and not (name == "header" and article) or name not in ("article", "body", "html", "main") and bool(
-            named and ASIDE_NAMES.search(SPACE.sub(lambda w: w[0] + "-", named)))
-        open_.append((name, hidden))
+                    aside -= close()[1]
+                aside -= close()[1]
+        named = [SPACE.sub(lambda w: w[0] + "-", x).replace("_", "-") for g in NAMES.findall(m[3]) for x in " ".join(g).split()] if "=" in m[3] else []
+        hidden = name in ASIDE and not (name == "header" and article) or name not in ("article", "body", "html", "main") and any(
+            ASIDE_NAMES.fullmatch(x) for x in named)
+        part = None
+        if name == "article" or hidden and name not in RAW:
+            part = Part(m.start(), name == "article", any(COMMENT_NAMES.fullmatch(x) for x in named), words)
+            parts.append(part)
+            hidden = hidden and m.start() not in shown
+        open_.append((name, hidden, part))
         aside += hidden
         article += name == "article"
         if name in BLOCK:
@@ -89,6 +149,9 @@ def tokens(page: str):
             # markup inside is no markup; the closing tag alone counts
             end = re.compile(f"</{name}", re.I).search(page, at)
             at = end.start() if end else len(page)
+    while open_:
+        close()
+    parts[0].end, parts[0].after = at, words
 
 
 def learn_weights(pages: list[str]) -> dict[str, float]:
