@@ -1,4 +1,4 @@
-"""Connected components of a link table, and stored intermediate tables."""
+"""Connected components of a link table, stored intermediate tables and bounded samples."""
 
 from __future__ import annotations
 
@@ -15,6 +15,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most `rows` rows, picked by a hash of `key`; all of them if there are no more. Stored.
+
+    A threshold on the hash, set by a count, comes first, so that no task sends more than its share."""
+    total = df.count()
+    at = F.xxhash64(key)
+    if total > rows:
+        # half a percent of all hashes more than needed, or a few standard deviations of a small sample
+        share = rows / total * (1 + max(0.005, 5 / rows ** 0.5))
+        df = df.where(F.pmod(at, F.lit(1 << 40)) < int(share * (1 << 40)))
+    return stored(df.orderBy(F.pmod(at, F.lit(1 << 40)), key).limit(rows), "sample")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest member of the component of every node in `links` (a long, b long), as (node, component).
 
