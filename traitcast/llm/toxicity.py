@@ -206,6 +206,17 @@ def _term_vectors(docs: DataFrame, terms: list[str]) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, counts array<int>")
 
 
+def _frequencies(n_terms: int):
+    """(term, documents) summed over a task's documents."""
+    def run(batches):
+        total = np.zeros(n_terms, np.int64)
+        for batch in batches:
+            total += np.bincount(batch.column("ids").flatten().to_numpy(zero_copy_only=False).astype(np.int64), minlength=n_terms)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["term", "documents"])
+    return run
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                    label_column: str = "toxic", neighbours: int = NEIGHBOURS, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Probability that each document is toxic, with the labelled documents that speak for it.
@@ -225,8 +236,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     vectors = stored(_term_vectors(docs, terms), "term-vectors")
 
     total, frequency = vectors.count(), np.zeros(len(terms) + 1)
-    for r in vectors.select(F.explode("ids").alias("term")).groupBy("term").count().collect():  # one row per term
-        frequency[r["term"]] = r["count"]
+    for r in vectors.select("ids").mapInArrow(_frequencies(len(terms) + 1), "term int, documents long").groupBy("term").sum("documents").collect():
+        frequency[r["term"]] = r["sum(documents)"]
     labelled = stored(vectors.join(chosen, "doc_id"), "examples")
     # rows that share an id could exceed the bound
     examples = [(tuple(r["ids"]), tuple(r["counts"]), r["toxic"], r["doc_id"])
