@@ -34,14 +34,6 @@ def genotype_code(gt: Column) -> Column:
             .otherwise(F.lit(3))).cast("tinyint")
 
 
-def genotype_code_sql(var: str) -> str:
-    """The recode rule as a SQL expression over a string variable (for lambdas)."""
-    c = f"substring({var}, 1, 3)"
-    hom = ", ".join(f"'{x}'" for x in HOM_ALT_CALLS)
-    het = ", ".join(f"'{x}'" for x in HET_CALLS)
-    return f"CAST(CASE WHEN {c} IN ({hom}) THEN 1 WHEN {c} IN ({het}) THEN 2 ELSE 3 END AS TINYINT)"
-
-
 def is_missing_call(gt: Column) -> Column:
     """True for an empty call or one that starts with '.' (``./.``, ``.|.``, ``.``)."""
     return F.coalesce((gt == F.lit("")) | gt.startswith("."), F.lit(True))

@@ -21,7 +21,7 @@ from traitcast.operators import alignment, metrics as M, splits
 from traitcast.operators.checkpoints import save_marks, class_score_mean
 from traitcast.operators.dictionaries import denormalize
 from traitcast.operators.transpose import to_genotypes
-from traitcast.plans import datasets as D, evaluate as E, panels as N, predict as P, reports as R
+from traitcast.plans import associations as A, datasets as D, evaluate as E, panels as N, predict as P, reports as R
 from traitcast.plans.runs import chosen_traits, predict_from_run, run_folder, train_run
 from traitcast.session import write_table
 from traitcast.sources import phenotypes as ph, vcf
@@ -40,7 +40,7 @@ def _lines(spark, base):
 
 def _headers(lines: DataFrame) -> DataFrame:
     """The files' headers, stored so that later steps don't look for them in the text again."""
-    return write_table(vcf.vcf_headers(lines), "headers")
+    return write_table(vcf.search_headers(lines), "headers")
 
 
 def _fixed(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -60,7 +60,8 @@ def _kinds(spark, base) -> DataFrame:
 
 def vcf_samples(spark: SparkSession, base: str) -> DataFrame:
     """Ordered sample ids of each VCF file's header."""
-    return vcf.vcf_samples(_lines(spark, base))
+    lines = _lines(spark, base)
+    return vcf.vcf_samples(lines, vcf.search_headers(lines))
 
 
 def vcf_variants(spark: SparkSession, base: str) -> DataFrame:
@@ -181,22 +182,22 @@ def encode_traits(spark: SparkSession, base: str) -> DataFrame:
 
 def align_labels(spark: SparkSession, base: str) -> DataFrame:
     """Labelled sheet rows joined to genotyped samples by exact accession id."""
-    return alignment.align(alignment.labelled_rows(_values(spark, base)), vcf.vcf_samples(_lines(spark, base)))
+    return alignment.align(alignment.labelled_rows(_values(spark, base)), vcf_samples(spark, base))
 
 
 def orphan_labels(spark: SparkSession, base: str) -> DataFrame:
     """Labelled sheet rows whose accession has no genotypes."""
-    return alignment.orphans(alignment.labelled_rows(_values(spark, base)), vcf.vcf_samples(_lines(spark, base)))
+    return alignment.orphans(alignment.labelled_rows(_values(spark, base)), vcf_samples(spark, base))
 
 
 def label_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per trait: usable labels and how many of them have genotypes."""
-    return D.label_coverage(spark, _values(spark, base), vcf.vcf_samples(_lines(spark, base)), _traits(spark, base))
+    return D.label_coverage(spark, _values(spark, base), vcf_samples(spark, base), _traits(spark, base))
 
 
 def class_sizes(spark: SparkSession, base: str) -> DataFrame:
     """Rows per level of each quality trait, before and after alignment, with training quotas."""
-    return D.class_sizes(spark, _encoded(spark, base), vcf.vcf_samples(_lines(spark, base)), _traits(spark, base))
+    return D.class_sizes(spark, _encoded(spark, base), vcf_samples(spark, base), _traits(spark, base))
 
 
 def repeated_accessions(spark: SparkSession, base: str) -> DataFrame:
@@ -206,7 +207,7 @@ def repeated_accessions(spark: SparkSession, base: str) -> DataFrame:
 
 def _aligned(spark, base):
     enc = _encoded(spark, base)
-    return D.aligned_labels(enc, vcf.vcf_samples(_lines(spark, base)))
+    return D.aligned_labels(enc, vcf_samples(spark, base))
 
 
 def random_split(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
@@ -282,14 +283,14 @@ def resolve_traits(spark: SparkSession, base: str, names: list[str] | None = Non
 def score_models(spark: SparkSession, base: str, batch_size: int = 256) -> DataFrame:
     """Raw output vectors of every stored model version on every genotyped sample."""
     lines = _lines(spark, base)
-    g = to_genotypes(lines, _headers(lines))
+    g = write_table(to_genotypes(lines, _headers(lines)), "genotypes")
     from traitcast.operators.scoring import score_models as run
     return run(g, read_table(spark, base, "trait_models"), batch_size)
 
 
 def _predictions(spark, base, batch_size=256):
     lines = _lines(spark, base)
-    g = to_genotypes(lines)
+    g = write_table(to_genotypes(lines, _headers(lines)), "genotypes")
     return P.predict(g, read_table(spark, base, "trait_models"), _traits(spark, base), batch_size)
 
 
@@ -302,12 +303,12 @@ def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> Dat
     write_table(P.panel_agreement(vcf.vcf_variants(lines, headers, fixed), read_table(spark, base, "panel_variants"),
                                   headers), "panel_agreement")
     traits = _traits(spark, base)
-    preds = write_table(P.predict(to_genotypes(lines, headers), read_table(spark, base, "trait_models"), traits,
+    genotypes = write_table(to_genotypes(lines, headers), "genotypes")
+    preds = write_table(P.predict(genotypes, read_table(spark, base, "trait_models"), traits,
                                   batch_size), "predictions")
     from traitcast.session import output_root
     if output_root(preds.sparkSession) is None:
         preds = preds.persist()
-    from traitcast.session import output_root
     root = output_root(spark)
     if root is not None:
         P.write_prediction_csv(P.prediction_table(preds, traits), f"{root}/traitcast/result-{uuid.uuid4().hex[:12]}")
@@ -349,28 +350,56 @@ def prediction_quantiles(spark: SparkSession, base: str) -> DataFrame:
                     "n_samples", "mean").select("trait", "z.p", "z.q", "n_samples", "mean")
 
 
+def _by_panel(spark, base) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Samples, genotypes and variants of the VCF files, and the model panels."""
+    lines = _lines(spark, base)
+    headers = _headers(lines)
+    variants = write_table(vcf.vcf_variants(lines, headers, _fixed(lines, headers)), "variants")
+    genotypes = write_table(to_genotypes(lines, headers), "genotypes")
+    return vcf.vcf_samples(lines, headers), genotypes, variants, N.model_panels(read_table(spark, base, "panel_variants"))
+
+
 def model_panel_join(spark: SparkSession, base: str, trait_names: list[str] | None = None) -> DataFrame:
     """Predictions from VCF files whose variants differ from the models' panel, aligned to it first.
 
     A panel variant that a file lacks counts as a missing call; each file's absent variants and the
     predictions are written as tables."""
-    lines, models = _lines(spark, base), read_table(spark, base, "trait_models")
-    headers = _headers(lines)
-    variants = write_table(vcf.vcf_variants(lines, headers, _fixed(lines, headers)), "variants")
-    panels = N.model_panels(read_table(spark, base, "panel_variants"))
-    genotypes = write_table(to_genotypes(lines, headers), "genotypes")
-    absent, predicted = N.predict_by_panel(genotypes, variants, panels, models,
+    _, genotypes, variants, panels = _by_panel(spark, base)
+    absent, predicted = N.predict_by_panel(genotypes, variants, panels, read_table(spark, base, "trait_models"),
                                            chosen_traits(_traits(spark, base), trait_names))
     write_table(absent, "absent_variants")
     return write_table(predicted, "panel_predictions")
 
 
+def validate_models(spark: SparkSession, base: str) -> DataFrame:
+    """Every stored model version measured against the trait sheets' values of genotyped samples."""
+    samples, genotypes, variants, panels = _by_panel(spark, base)
+    models = read_table(spark, base, "trait_models")
+    _, predicted = N.score_by_panel(genotypes, variants, panels, models)
+    return write_table(N.validate_models(models, write_table(predicted, "model_predictions"), _values(spark, base), samples),
+                       "model_validation")
+
+
 def per_variant_effects(spark: SparkSession, base: str, share: float = 0.05) -> DataFrame:
     """What each variant and code adds to every stored model's scores, ranked by effect within the model."""
     return N.variant_effects(read_table(spark, base, "trait_models"),
                              N.model_panels(read_table(spark, base, "panel_variants")), share)
 
 
+def variant_associations(spark: SparkSession, base: str) -> DataFrame:
+    """Test of every trait against every panel variant: which variants carry signal and belong in the panel."""
+    lines, traits = _lines(spark, base), _traits(spark, base)
+    headers = _headers(lines)
+    variants = write_table(vcf.vcf_variants(lines, headers, _fixed(lines, headers)), "variants")
+    genotypes = write_table(to_genotypes(lines, headers, keep_missing=True), "genotypes")
+    listed = read_table(spark, base, "panel_variants").select(
+        "variant_key", F.concat("chrom", F.lit("_"), F.col("pos").cast("string")).alias("variant_id"))
+    panel = write_table(N.numbered(listed), "panel")
+    tests = A.variant_associations(_values(spark, base), vcf.vcf_samples(lines, headers), genotypes, variants, panel, traits)
+    return write_table(tests.join(panel, "variant_idx").join(listed, "variant_id").select(
+        "trait", "variant_key", "variant_id", "n", "n_codes", "statistic", "df1", "df2", "p_value"), "associations")
+
+
 def cohort_call_rates(spark: SparkSession, base: str, max_missing: float = 0.1) -> DataFrame:
     """Shares of missing calls and of each code per file and variant; flags weak panel variants."""
     return N.call_rates(_lines(spark, base), N.model_panels(read_table(spark, base, "panel_variants")), max_missing)

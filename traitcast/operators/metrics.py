@@ -114,17 +114,21 @@ def _prf(tp, fp, fn):
     return p, r, f1
 
 
-def class_metrics(scored: DataFrame) -> DataFrame:
-    """``run_name, trait, epoch, n, acc, precision, recall, f1`` over usable test rows."""
-    pairs = class_pairs(scored)
-    acc = pairs.groupBy(*GROUP).agg(
+def class_scores(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """``*keys, n, acc, precision, recall, f1`` from counts ``k`` of (truth, pred) pairs."""
+    pairs = pairs.groupBy(*keys, "truth", "pred").agg(F.sum("k").alias("k"))
+    acc = pairs.groupBy(*keys).agg(
         F.sum("k").alias("n"), F.sum(F.when(F.col("truth") == F.col("pred"), F.col("k")).otherwise(0)).alias("ok"))
-    cc = _class_counts(pairs.groupBy(*GROUP, "truth", "pred").agg(F.sum("k").alias("k")), GROUP)
     p, r, f1 = _prf(F.col("tp"), F.col("fp"), F.col("fn"))
-    macro = cc.groupBy(*GROUP).agg(F.avg(p).alias("precision"), F.avg(r).alias("recall"), F.avg(f1).alias("f1"))
-    out = acc.join(macro, GROUP, "left")
-    return out.select(*GROUP, F.col("n").cast("long").alias("n"), (F.col("ok") / F.col("n")).alias("acc"),
-                      "precision", "recall", "f1")
+    macro = _class_counts(pairs, keys).groupBy(*keys).agg(
+        F.avg(p).alias("precision"), F.avg(r).alias("recall"), F.avg(f1).alias("f1"))
+    return acc.join(macro, keys, "left").select(
+        *keys, F.col("n").cast("long").alias("n"), (F.col("ok") / F.col("n")).alias("acc"), "precision", "recall", "f1")
+
+
+def class_metrics(scored: DataFrame) -> DataFrame:
+    """``run_name, trait, epoch, n, acc, precision, recall, f1`` over usable test rows."""
+    return class_scores(class_pairs(scored), GROUP)
 
 
 def prefix_class_metrics(scored: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traitcast.functions.genotype import genotype_code, genotype_code_sql
+from traitcast.functions.genotype import genotype_code
 from traitcast.operators.ordinal import ordinal
 
 # Number of fixed fields before the first sample: CHROM POS ID REF ALT QUAL FILTER INFO FORMAT.
@@ -47,6 +47,19 @@ def vcf_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def search_headers(lines: DataFrame, reach: int = 1024) -> DataFrame:
+    """``vcf_headers`` from the first lines of the files, as far down as needed.
+
+    The limit on ``line_no`` reaches the Parquet scan, so that row groups further down aren't read. Only when a
+    file has no header among its first ``reach`` lines are more lines looked at."""
+    files, last = lines.agg(F.count_distinct("file_name"), F.max("line_no")).first()
+    while True:
+        near = lines.filter(F.col("line_no") <= reach)
+        if reach >= (last or 0) or near.filter(~F.col("line").startswith("##")).select("file_name").distinct().count() == files:
+            return vcf_headers(near)
+        reach *= 64
+
+
 def vcf_samples(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Sample catalogue: ``file_name, sample_idx`` (1-based), ``sample_id`` as written."""
     h = headers if headers is not None else vcf_headers(lines)
@@ -54,11 +67,16 @@ def vcf_samples(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame
         F.col("pos").isNotNull()).select("file_name", (F.col("pos") + 1).cast("int").alias("sample_idx"), "sample_id")
 
 
-def _after_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def _below_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     body = lines.join(headers.select("file_name", "header_no", "expected"), "file_name")
     return body.filter(F.col("line_no") > F.col("header_no"))
 
 
+def after_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The valid variant rows as text: lines after their file's header with as many fields."""
+    return _below_header(lines, headers).filter(field_count(F.col("line")) == F.col("expected"))
+
+
 def field_count(line: F.Column) -> F.Column:
     """Number of tab-separated fields, counted without splitting the line."""
     return F.length(line) - F.length(F.translate(line, "\t", "")) + 1
@@ -68,7 +86,7 @@ def vcf_body(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Lines after each file's header with their fields: ``file_name, line_no,
     fields, n_fields, expected, valid``."""
     h = headers if headers is not None else vcf_headers(lines)
-    body = _after_header(lines, h)
+    body = _below_header(lines, h)
     fields = F.split(F.col("line"), "\t")
     return body.select(
         "file_name", "line_no", fields.alias("fields"), F.size(fields).alias("n_fields"), "expected",
@@ -79,7 +97,7 @@ def vcf_fixed(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Narrow view of the lines after each header: ``file_name, line_no, n_fields, expected, valid,
     fixed`` where ``fixed`` holds the nine fixed fields (the sample calls are not split)."""
     h = headers if headers is not None else vcf_headers(lines)
-    body = _after_header(lines, h)
+    body = _below_header(lines, h)
     n = field_count(F.col("line"))
     return body.select("file_name", "line_no", n.alias("n_fields"), "expected", (n == F.col("expected")).alias("valid"),
                        F.slice(F.split(F.col("line"), "\t", FIXED_FIELDS + 1), 1, FIXED_FIELDS).alias("fixed"))
@@ -154,15 +172,6 @@ def vcf_calls(lines: DataFrame, headers: DataFrame | None = None, fixed: DataFra
         "variant_ord", "variant_id", F.col("c.gt").alias("gt"), genotype_code(F.col("c.gt")).alias("code"))
 
 
-def row_codes(valid_rows: DataFrame) -> DataFrame:
-    """Per valid row, the codes of all its samples in header order: ``file_name, variant_ord, codes``.
-
-    Coding happens on the row, before any shuffle, so later steps move one
-    byte per call instead of the call text."""
-    lam = f"transform(slice(fields, {FIXED_FIELDS + 1}, {1 << 30}), g -> {genotype_code_sql('g')})"
-    return valid_rows.select("file_name", "variant_ord", F.expr(lam).alias("codes"))
-
-
 def read_vcf(spark, path) -> DataFrame:
     """Read VCF files from disk as line-numbered text (``line_id, file_name, line_no, line``), the
     input every function of this module takes. Large files are split across tasks; line order
