@@ -47,7 +47,7 @@ def _outputs(spark, truth, pred_scores, batches):
     df = spark.createDataFrame(rows, "output_id long, run_name string, trait string, epoch int, phase string, "
                                      "batch_no int, acid string, label double, scores array<float>")
     kinds = spark.createDataFrame([("t", "p")], "trait string, kind string")
-    return M.scored_rows(df, kinds)
+    return M.summarise_outputs(df, kinds)
 
 
 ONE_HOT = {0: [1.0, 0.0, 0.0], 1: [0.0, 1.0, 0.0], 2: [0.0, 0.0, 1.0]}

@@ -407,8 +407,9 @@ def cohort_call_rates(spark: SparkSession, base: str, max_missing: float = 0.1)
 
 # --- logged model outputs -------------------------------------------------------------------------
 
-def _scored(spark, base):
-    return M.scored_rows(read_table(spark, base, "eval_outputs"), _kinds(spark, base))
+def _summary(spark, base):
+    """Counts and sums of the logged outputs, stored so that these are read once."""
+    return write_table(M.summarise_outputs(read_table(spark, base, "eval_outputs"), _kinds(spark, base)), "output_summary")
 
 
 def decode_classes(spark: SparkSession, base: str) -> DataFrame:
@@ -433,46 +434,46 @@ def denormalize_outputs(spark: SparkSession, base: str) -> DataFrame:
 
 def epoch_losses(spark: SparkSession, base: str) -> DataFrame:
     """Per run, trait, epoch and phase: the unweighted mean of batch mean losses."""
-    return M.epoch_losses(_scored(spark, base))
+    return M.epoch_losses(_summary(spark, base))
 
 
 def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Test smooth L1, MSE and Pearson r per run, quantity trait and epoch."""
-    return M.regression_metrics(_scored(spark, base))
+    return M.regression_metrics(_summary(spark, base))
 
 
 def class_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy and macro precision, recall and F1 per run, quality trait and epoch."""
-    return M.class_metrics(_scored(spark, base))
+    return M.class_metrics(_summary(spark, base))
 
 
 def prefix_class_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Class metrics averaged over growing batch prefixes, as the training loop reports them."""
-    return M.prefix_class_metrics(_scored(spark, base))
+    return M.prefix_class_metrics(_summary(spark, base))
 
 
 def regression_checkpoints(spark: SparkSession, base: str) -> DataFrame:
     """Epochs at which a quantity run saves: r not null and r >= the best so far (from 0)."""
-    r = M.regression_metrics(_scored(spark, base)).select("run_name", "trait", "epoch", "r")
+    r = M.regression_metrics(_summary(spark, base)).select("run_name", "trait", "epoch", "r")
     return save_marks(r, ["run_name", "trait"], "r", strict=False).select(
         "run_name", "trait", F.col("epoch").cast("int").alias("epoch"), "r", "saved", "best_so_far")
 
 
 def class_checkpoints(spark: SparkSession, base: str) -> DataFrame:
     """Epochs at which a quality run saves: mean of four metrics strictly above the best so far."""
-    c = M.class_metrics(_scored(spark, base)).withColumn("score", class_score_mean())
+    c = M.class_metrics(_summary(spark, base)).withColumn("score", class_score_mean())
     return save_marks(c, ["run_name", "trait"], "score", strict=True).select(
         "run_name", "trait", F.col("epoch").cast("int").alias("epoch"), "score", "saved")
 
 
 def best_epoch_records(spark: SparkSession, base: str) -> DataFrame:
     """One record per run and trait with all values at its best epoch, written as a table."""
-    return write_table(E.best_epoch_records(E.epoch_history(_scored(spark, base))), "best_epochs")
+    return write_table(E.best_epoch_records(E.epoch_history(_summary(spark, base))), "best_epochs")
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Dense confusion counts of each quality run at its best epoch."""
-    s = _scored(spark, base)
+    s = _summary(spark, base)
     return M.confusion_matrix(s, E.best_epoch_records(E.epoch_history(s)))
 
 
@@ -483,12 +484,10 @@ def confusion_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def evaluate_runs(spark: SparkSession, base: str) -> DataFrame:
     """Per-epoch history with save marks and best flags; best records and confusion are written too."""
-    scored = _scored(spark, base).persist()
-    out = E.evaluate_runs(scored)
+    out = E.evaluate_runs(_summary(spark, base))
     history = write_table(out["history"], "history")
     write_table(out["best"], "best_epochs")
     write_table(out["confusion"], "confusion")
-    scored.unpersist()
     return history
 
 
@@ -499,7 +498,7 @@ def run_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def best_run_per_trait(spark: SparkSession, base: str) -> DataFrame:
     """The run and epoch whose evaluated model scores best for each trait."""
-    best = E.best_epoch_records(E.epoch_history(_scored(spark, base)))
+    best = E.best_epoch_records(E.epoch_history(_summary(spark, base)))
     return E.best_run_per_trait(best, _kinds(spark, base))
 
 

@@ -1,9 +1,10 @@
 """Metrics over logged per-sample model outputs.
 
-Every metric here is an algebraic aggregate (counts and sums combined on the
-map side), so a run holding a large share of the rows costs no more than its
-share of the scan; no group is ever collected into one task. Repeated log
-rows (same ``output_id``, identical copies) are removed once, up front.
+The outputs are read once, into a summary of counts and sums per batch that all
+metrics follow from (``summarise_outputs``). It is combined on the map side, so a
+run holding a large share of the rows costs no more than its share of the scan;
+no group is ever collected into one task. Repeated log rows (same ``output_id``,
+identical copies) are removed once, up front.
 
 Definitions, per run, trait and epoch:
 
@@ -24,14 +25,11 @@ from pyspark.sql import functions as F
 
 from traitcast.functions.scores import argmax, cross_entropy, has_nan, smooth_l1
 from traitcast.operators.ordinal import cumulative_sum
+from traitcast.sources.phenotypes import QUALITY, QUANTITY
 
 # Batches per block when taking running sums over batch numbers.
 BATCH_BLOCK_BITS = 10
-from traitcast.sources.phenotypes import QUALITY, QUANTITY
-
 GROUP = ["run_name", "trait", "epoch"]
-
-
 SCORED_INPUT = ["output_id", "run_name", "trait", "epoch", "phase", "batch_no", "label", "scores"]
 
 
@@ -47,49 +45,57 @@ def with_kind(outputs: DataFrame, kinds: DataFrame) -> DataFrame:
     return outputs.join(F.broadcast(kinds.select("trait", "kind")), "trait")
 
 
-def scored_rows(outputs: DataFrame, kinds: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Deduplicated outputs with ``kind``, ``usable``, ``loss``, ``pred``, ``truth``.
+def summarise_outputs(outputs: DataFrame, kinds: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Counts and sums per run, trait, epoch, phase, batch and (truth, pred) pair, from which all metrics follow.
 
-    ``dedupe=False`` skips the repeat removal for outputs known to be unique."""
-    base = dedupe_outputs(outputs, SCORED_INPUT) if dedupe else outputs.select(*SCORED_INPUT)
-    o = with_kind(base, kinds)
+    ``width`` is the longest score vector and ``k`` the number of usable rows: those with a label and without
+    NaN scores. ``losses`` counts and ``loss`` sums their losses; ``p`` and ``y`` stand for a quantity trait's
+    prediction and label. ``truth`` and ``pred`` are class indices of quality traits. Summaries of different
+    outputs merge by adding, and taking the least and greatest. ``dedupe=False`` skips the repeat removal for
+    outputs known to be unique."""
+    o = with_kind(dedupe_outputs(outputs, SCORED_INPUT) if dedupe else outputs.select(*SCORED_INPUT), kinds)
     usable = F.col("label").isNotNull() & ~has_nan(F.col("scores"))
-    pred_n = F.get(F.col("scores"), 0).cast("double")
-    loss = F.when(F.col("kind") == QUANTITY, smooth_l1(pred_n, F.col("label"))).otherwise(
-        cross_entropy(F.col("scores"), F.col("label")))
-    return o.select(
-        "output_id", "run_name", "trait", "kind", "epoch", "phase", "batch_no", "label", "scores",
-        usable.alias("usable"), loss.alias("loss"),
-        F.when(F.col("kind") == QUALITY, argmax(F.col("scores"))).alias("pred_idx"),
-        pred_n.alias("pred_value"))
-
-
-def epoch_losses(scored: DataFrame) -> DataFrame:
+    is_n = F.col("kind") == QUANTITY
+    p, y = F.get(F.col("scores"), 0).cast("double"), F.col("label")
+    loss = F.when(is_n, smooth_l1(p, y)).otherwise(cross_entropy(F.col("scores"), y))
+    rows = o.select(
+        *GROUP, "kind", "phase", "batch_no", F.size("scores").alias("width"), usable.alias("usable"), F.when(usable, loss).alias("loss"),
+        F.when(usable & ~is_n, y.try_cast("int")).alias("truth"), F.when(usable & ~is_n, argmax(F.col("scores"))).alias("pred"),
+        F.when(usable & is_n, p).alias("p"), F.when(usable & is_n, y).alias("y"))
+    p, y = F.col("p"), F.col("y")
+    sums = {"loss": F.col("loss"), "p": p, "y": y, "pp": p * p, "yy": y * y, "py": p * y, "error": (p - y) * (p - y)}
+    return rows.groupBy(*GROUP, "kind", "phase", "batch_no", "truth", "pred").agg(
+        F.max("width").alias("width"), F.count_if("usable").alias("k"), F.count("loss").alias("losses"),
+        *[F.sum(c).alias(n) for n, c in sums.items()],
+        *[f(c).alias(f"{n}_{c}") for c in ("p", "y") for n, f in (("least", F.min), ("most", F.max))])
+
+
+def epoch_losses(summary: DataFrame) -> DataFrame:
     """``run_name, trait, epoch, phase, loss, n_batches``."""
-    u = scored.filter("usable")
-    batches = u.groupBy(*GROUP, "phase", "batch_no").agg(F.avg("loss").alias("bl"))
+    batches = summary.filter("k > 0").groupBy(*GROUP, "phase", "batch_no").agg(
+        F.try_divide(F.sum("loss"), F.sum("losses")).alias("bl"))
     return batches.groupBy(*GROUP, "phase").agg(
         F.avg("bl").alias("loss"), F.count("bl").cast("int").alias("n_batches"))
 
 
-def regression_metrics(scored: DataFrame) -> DataFrame:
+def regression_metrics(summary: DataFrame) -> DataFrame:
     """``run_name, trait, epoch, n, smooth_l1, mse, r`` over usable test rows of quantity traits."""
-    u = scored.filter("usable AND phase = 'test'").filter(F.col("kind") == QUANTITY)
-    p, y = F.col("pred_value"), F.col("label")
+    u = summary.filter("k > 0 AND phase = 'test'").filter(F.col("kind") == QUANTITY)
+    n = F.sum("k")
+    moment = lambda ab, a, b: F.sum(ab) / n - F.sum(a) / n * (F.sum(b) / n)
     agg = u.groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("loss").alias("smooth_l1"), F.avg((p - y) * (p - y)).alias("mse"),
-        F.covar_pop(p, y).alias("cov"), F.stddev_pop(p).alias("sp"), F.stddev_pop(y).alias("sy"))
-    r = F.when((F.col("n") >= 2) & (F.col("sp") > 0) & (F.col("sy") > 0),
-               F.col("cov") / (F.col("sp") * F.col("sy")))
+        n.alias("n"), (F.sum("loss") / n).alias("smooth_l1"), (F.sum("error") / n).alias("mse"),
+        moment("py", "p", "y").alias("cov"), moment("pp", "p", "p").alias("vp"), moment("yy", "y", "y").alias("vy"),
+        ((F.min("least_p") < F.max("most_p")) & (F.min("least_y") < F.max("most_y"))).alias("varied"))
+    r = F.when(F.col("varied") & (F.col("vp") > 0) & (F.col("vy") > 0), F.col("cov") / F.sqrt(F.col("vp") * F.col("vy")))
     return agg.select(*GROUP, "n", "smooth_l1", "mse", r.alias("r"))
 
 
-def class_pairs(scored: DataFrame) -> DataFrame:
+def class_pairs(summary: DataFrame) -> DataFrame:
     """Counts of (truth, pred) over usable test rows of quality traits: ``run_name, trait, epoch,
     batch_no, truth, pred, k``."""
-    u = scored.filter("usable AND phase = 'test'").filter(F.col("kind") == QUALITY)
-    return u.groupBy(*GROUP, "batch_no", F.col("label").try_cast("int").alias("truth"),
-                     F.col("pred_idx").alias("pred")).agg(F.count(F.lit(1)).alias("k"))
+    return summary.filter("k > 0 AND phase = 'test'").filter(F.col("kind") == QUALITY).select(
+        *GROUP, "batch_no", "truth", "pred", "k")
 
 
 def _class_counts(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -126,19 +132,19 @@ def class_scores(pairs: DataFrame, keys: list[str]) -> DataFrame:
         *keys, F.col("n").cast("long").alias("n"), (F.col("ok") / F.col("n")).alias("acc"), "precision", "recall", "f1")
 
 
-def class_metrics(scored: DataFrame) -> DataFrame:
+def class_metrics(summary: DataFrame) -> DataFrame:
     """``run_name, trait, epoch, n, acc, precision, recall, f1`` over usable test rows."""
-    return class_scores(class_pairs(scored), GROUP)
+    return class_scores(class_pairs(summary), GROUP)
 
 
-def prefix_class_metrics(scored: DataFrame) -> DataFrame:
+def prefix_class_metrics(summary: DataFrame) -> DataFrame:
     """Class metrics over growing batch prefixes, averaged over the prefixes (the figure the
     training loop prints): ``run_name, trait, epoch, acc, precision, recall, f1``.
 
     Per-batch class counts are laid on a dense batch x class grid of the group,
     turned into running sums, and a class enters a prefix's average once it has
     appeared in truth or prediction."""
-    pairs = class_pairs(scored)
+    pairs = class_pairs(summary)
     bkeys = GROUP + ["batch_no"]
     per_batch = pairs.groupBy(*bkeys).agg(
         F.sum("k").alias("n"), F.sum(F.when(F.col("truth") == F.col("pred"), F.col("k")).otherwise(0)).alias("ok"))
@@ -158,18 +164,18 @@ def prefix_class_metrics(scored: DataFrame) -> DataFrame:
                                  F.avg("r").alias("recall"), F.avg("f1").alias("f1"))
 
 
-def confusion_matrix(scored: DataFrame, best: DataFrame) -> DataFrame:
+def confusion_matrix(summary: DataFrame, best: DataFrame) -> DataFrame:
     """Dense K x K counts at each quality run's best epoch: ``run_name, trait, epoch, true_idx,
     pred_idx, n``; K is the longest score vector logged for the run and trait.
 
     ``best``: ``run_name, trait, best_epoch`` (one row per run and trait)."""
-    q = scored.filter(F.col("kind") == QUALITY)
-    k = q.groupBy("run_name", "trait").agg(F.max(F.size("scores")).alias("K"))
+    q = summary.filter(F.col("kind") == QUALITY)
+    k = q.groupBy("run_name", "trait").agg(F.max("width").alias("K"))
     b = best.select("run_name", "trait", F.col("best_epoch").alias("epoch")).join(k, ["run_name", "trait"])
     grid = b.select("run_name", "trait", "epoch", F.explode(F.sequence(F.lit(0), F.col("K") - 1)).alias("true_idx"),
                     "K").select("run_name", "trait", "epoch", "true_idx",
                                 F.explode(F.sequence(F.lit(0), F.col("K") - 1)).alias("pred_idx"))
-    pairs = class_pairs(scored).groupBy(*GROUP, F.col("truth").alias("true_idx"), F.col("pred").alias("pred_idx")
+    pairs = class_pairs(summary).groupBy(*GROUP, F.col("truth").alias("true_idx"), F.col("pred").alias("pred_idx")
                                         ).agg(F.sum("k").alias("n"))
     out = grid.join(pairs, GROUP + ["true_idx", "pred_idx"], "left")
     return out.select("run_name", "trait", F.col("epoch").cast("int").alias("epoch"),

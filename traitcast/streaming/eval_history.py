@@ -42,7 +42,7 @@ class EvalHistory:
         if _exists(spark, self.outputs_path):
             touched = batch.select("run_name", "trait", "epoch").distinct()
             rows = read_outputs(spark, self.outputs_path).join(touched, ["run_name", "trait", "epoch"])
-            fresh = epoch_history(M.scored_rows(rows, self.kinds))
+            fresh = epoch_history(M.summarise_outputs(rows, self.kinds))
             epochs = prev.join(touched, ["run_name", "trait", "epoch"], "left_anti").unionByName(fresh)
         else:
             epochs = prev
