@@ -8,6 +8,7 @@ sequence with room for it. A piece that fits nowhere is cut, so that a group was
 from __future__ import annotations
 
 import os
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from traitcast.session import ship_package
 GROUP_TOKENS = 1 << 20
 #: Squared tokens that cost as much as one token, for a model about 4,096 wide.
 SQUARES_PER_TOKEN = 4096
-CACHED_WORDS = 400_000
+CACHED_WORDS = 800_000
 _tokenizers: dict[str, tuple] = {}
 
 
@@ -41,8 +42,9 @@ def tokenize(texts: list[str], path: str) -> list[bytes]:
         except KeyError:
             new = list({p for p in parts if p not in known})
         if len(known) > CACHED_WORDS:
-            known.clear()
-            new = list(set(parts))
+            for p in list(islice(known, CACHED_WORDS // 2)):  # the oldest
+                del known[p]
+            new = list({p for p in parts if p not in known})
         for p, e in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             known[p] = np.array(e.ids, "<u4").tobytes()
         out.append(b"".join([known[p] for p in parts]))
