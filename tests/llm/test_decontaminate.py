@@ -22,6 +22,7 @@ def test_hits_match_a_word_by_word_search(spark, monkeypatch):
     for i in range(4, 80):
         parts = [text(rng.randint(0, 25)) if rng.random() < .5 else rng.choice(items)[1] or "" for _ in range(rng.randint(1, 5))]
         docs.append((i, " ".join(parts)))
+    docs += [(7, docs[9][1]), (7, docs[9][1]), (7, "w1-W2")]  # rows that share an id
     want = []
     for i, t in docs:
         w, hit, found = cut(t), set(), set()
@@ -39,5 +40,5 @@ def test_hits_match_a_word_by_word_search(spark, monkeypatch):
     for size in (32 << 20, 20_000):
         monkeypatch.setattr(decontaminate, "GROUP_BYTES", size)
         got = [(r.doc_id, r.n_words, r.n_hit, r["items"], r.contaminated) for r in find_benchmark_text(frame, benchmark).collect()]
-        assert sorted(got) == want
+        assert sorted(got) == sorted(want)
     assert find_benchmark_text(frame.limit(0), benchmark.limit(0)).count() == 0

@@ -118,27 +118,38 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, width: int = 10,
 
     Returns doc_id, n_words, n_hit, n_items, items (ids as sorted strings) and contaminated for every row with
     an id. Null texts have no words; benchmark rows without words match nothing, and those without an id count as
-    hits but are not listed. Rows of `docs` that share an id each get a row if the windows fit one group
-    (GROUP_BYTES), and one joint row otherwise. Other columns are not read."""
+    hits but are not listed. Rows of `docs` that share an id each get a row. Other columns are not read.
+
+    Windows beyond GROUP_BYTES are searched for in groups, one scan of the documents each."""
     spark = docs.sparkSession
     ship_package(spark)
     windows = stored(benchmark_windows(benchmark, width, item_column, item_text_column), "windows")
     size = windows.agg(F.sum(F.length("window") + 64)).first()[0] or 0
     groups = max(1, -(-size // GROUP_BYTES))
     source = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text")).where("doc_id is not null")
+    if groups > 1:
+        # rows are told apart by a stored number, as ids may repeat
+        numbered = stored(source.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+        source = numbered.select(F.col("row").alias("doc_id"), "text")
     parts = []
     for g in range(groups):
         items = defaultdict(list)
         for w, item in windows.where(F.pmod(F.hash("window"), F.lit(groups)) == g).toLocalIterator():
             items[bytes(w)].append(item)
         search = spark.sparkContext.broadcast((list(items), dict(items)))
-        parts.append(source.mapInArrow(_hits(search), "doc_id long, n_words long, hit array<long>, items array<string>"))
+        part = source.mapInArrow(_hits(search), "doc_id long, n_words long, hit array<long>, items array<string>")
+        if groups > 1:
+            # one group's tables at a time are in memory; after the first, only rows with hits are needed
+            part = stored(part.where((F.size("hit") > 0) | F.lit(g == 0)), "benchmark-hits")
+            search.destroy()
+        parts.append(part)
     found = parts[0]
     for part in parts[1:]:
         found = found.union(part)
     if groups > 1:
         found = found.groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("hit"))).alias("hit"),
                                             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+        found = found.withColumnRenamed("doc_id", "row").join(numbered.select("row", "doc_id"), "row")
     return found.select("doc_id", "n_words", F.size("hit").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         "items", (F.size("hit") > 0).alias("contaminated"))
 
