@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from traitcast.llm.components import hash_sample
 from traitcast.session import ship_package
 
 #: Labelled pages that weights are learned from, at most.
@@ -33,6 +34,8 @@ ASIDE_NAMES = re.compile(COMMENT_NAMES.pattern + r"|ads?|ad-(?:slot|unit|contain
                          r"cookies?(?:-(?:notice|banner|consent|bar))?|consent|copyright|(?:site-|main-)?(?:footer|header|menu|nav|navigation|sidebar)|"
                          r"login|masthead|modal|navbar|newsletter(?:-signup)?|notices?|pager|pagination|popup|promo(?:s|tions?)?|related(?:-(?:posts|articles|links))?|"
                          r"search(?:-form)?|(?:share|sharing|social)(?:-(?:buttons|links|icons|bar))?|signup|sponsor(?:s|ed)?|subscribe|toolbar|widget", re.I)
+#: Those of adverts and footers, which are no text of a page even if they are all it has.
+NEVER_NAMES = re.compile(r"ads?|ad-(?:slot|unit|container|banner)|advert(?:s|isements?|ising)?|sponsor(?:s|ed)?|(?:site-|main-)?(?:footer|menu|nav|navigation)", re.I)
 #: Elements that begin a block of text of their own.
 BLOCK = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset", "figcaption",
          "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "html", "legend", "li", "main", "menu", "nav", "ol", "p",
@@ -49,6 +52,7 @@ class Part:
     start: int
     article: bool
     comments: bool
+    never: bool
     before: int
     end: int = 0
     after: int = 0
@@ -61,15 +65,15 @@ class Part:
 
 
 def shown_parts(parts: list[Part], words: int, plain: int) -> set[int]:
-    """Starts of the parts that hold the article, or most of a page's `words`, and so must not be left out.
+    """Starts of the parts that hold the article and so must not be left out.
 
     The article is the longest one outside reader comments, if no more words (`plain`) stand outside all parts.
-    Comments beside an article stay out even if they are longer."""
+    On a page without any, a part that holds most of its `words` stays, but never a footer, menu or advert."""
     comments = [p for p in parts if p.comments]
     articles = [p for p in parts if p.article and not any(c.holds(p) for c in comments)]
     main = max(articles, key=Part.words, default=None)
     return {p.start for p in parts if not p.article and (
-        main and p.holds(main) and main.words() >= plain or 2 * p.words() > words and not (p.comments and main))}
+        p.holds(main) and main.words() >= plain if main else 2 * p.words() > words and not p.never)}
 
 
 def tokens(page: str) -> list[tuple[str, str, str, bool]]:
@@ -89,7 +93,7 @@ def _scan(page: str, shown: set[int], parts: list[Part]):
     """Tokens of a page where the parts that start at `shown` are not left out; `parts` gets the page, its articles and such parts."""
     open_: list[tuple[str, bool, Part | None]] = []
     aside = article = at = words = 0
-    parts.append(Part(0, False, False, 0))
+    parts.append(Part(0, False, False, False, 0))
 
     def close() -> tuple[str, bool]:
         name, hidden, part = open_.pop()
@@ -136,7 +140,8 @@ def _scan(page: str, shown: set[int], parts: list[Part]):
             ASIDE_NAMES.fullmatch(x) for x in named)
         part = None
         if name == "article" or hidden and name not in RAW:
-            part = Part(m.start(), name == "article", any(COMMENT_NAMES.fullmatch(x) for x in named), words)
+            part = Part(m.start(), name == "article", any(COMMENT_NAMES.fullmatch(x) for x in named),
+                        name in ("footer", "nav", "menu") or any(NEVER_NAMES.fullmatch(x) for x in named), words)
             parts.append(part)
             hidden = hidden and m.start() not in shown
         open_.append((name, hidden, part))
@@ -178,12 +183,12 @@ def main_text(page: str, weights: dict[str, float]) -> str:
     items = []
     for k, (kind, context, text, _) in enumerate(tokens(page)):
         items.append((kind, context, text))
+        if context == "-":
+            continue  # what is left out anyway doesn't part the text around it
         if kind:
             total += max(weights.get(kind, -0.5), -20.0)
-        elif context != "-":
-            total += len(text.split()) * weights.get("word " + context, 1.0)
         else:
-            total -= len(text.split())
+            total += len(text.split()) * weights.get("word " + context, 1.0)
         if total <= 0:
             total, start = 0.0, k + 1
         elif total > best[0]:
@@ -204,13 +209,14 @@ def extract_text(pages: DataFrame, id_column: str = "page_id", url_column: str =
                  sample_pages: int = SAMPLE_PAGES) -> DataFrame:
     """page_id, url and text of every row; a null page and one without article words have an empty text.
 
-    Weights come from at most `sample_pages` pages with an article element.
+    Weights come from at most `sample_pages` pages of under a million characters with an article element, picked
+    by a hash.
     Repeated rows each get a row; other columns are not read."""
     spark = pages.sparkSession
     ship_package(spark)
     source = pages.select(F.col(id_column).alias("page_id"), F.col(url_column).alias("url"), F.col(html_column).cast("string").alias("html"))
-    sample = source.where("html like '%<article%' and length(html) < 1000000").select("html").limit(sample_pages)
-    weights = learn_weights([r.html for r in sample.toLocalIterator()])
+    labelled = source.where("html like '%<article%' and length(html) < 1000000").select(F.xxhash64("page_id", "html").alias("page"), "html")
+    weights = learn_weights([r.html for r in hash_sample(labelled, "page", sample_pages).toLocalIterator()])
 
     def run(batches):
         for batch in batches:
