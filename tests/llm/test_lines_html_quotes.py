@@ -30,6 +30,13 @@ def test_templates_count_documents(spark):
     assert sorted(map(tuple, drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())) == sorted(rows)
 
 
+def test_short_templates_with_numbers_go(spark):
+    # made-up page furniture around sentences of their own, which share two of three words
+    rows = [(k, f"Page {k + 1} of 300\nPosted on 2007-01-{k + 10}\n{k} comments\nThe old {'abcdefghijklmnopqrst'[k]}oat.\n{k}") for k in range(20)]
+    got = {r.doc_id: r.text.split("\n") for r in drop_template_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[k] == rows[k][1].split("\n")[3:] for k in range(1, 20)) and got[0] == rows[0][1].split("\n")
+
+
 PAGE = ("<html><head><title>T x</title><script>if (a<b) '</p>'</script></head><body><header>Site name</header><nav><a href=/>Home page</a></nav>"
         "<div class='cookie-notice'>We use cookies here</div><article><h1>Big&nbsp;title &amp; more</h1><p>First  words\nof<br>text <b>bold</b>.<p>Second one."
         "<div class=ad>Buy this now</div><p>Third &lt;one&gt;.</p><form>Your mail <input></form></article><section id=comments><p>I disagree with this"
@@ -49,6 +56,16 @@ def test_article_text(spark):
     assert extract_text(pages.limit(0)).count() == 0
 
 
+def test_left_out_parts_neither_stay_for_their_size_nor_part_the_text():
+    # made-up pages: a footer longer than the article, an advert behind the headline and one before the last line
+    weights = learn_weights([PAGE] * 3)
+    long = "many words of another kind " * 9
+    assert main_text(f"<body><article><h1>Short</h1><p>Story.</article><footer>{long}</footer>", weights) == "Short\nStory."
+    assert main_text(f"<body><article><p>Story.</article><div class=ad>{long}</div>", weights) == "Story."
+    text = f"<h1>News</h1><div class='ad'><p>{long}<a href=x>Buy</a></p></div><p>The story.</p><div class='ad'><ul><li>{long}</ul></div><p>End.</p>"
+    assert main_text(text, weights) == main_text(f"<article>{text}</article>", weights) == "News\nThe story.\nEnd."
+
+
 def test_parts_around_the_article_stay():
     # made-up pages
     weights = learn_weights([PAGE] * 3)

@@ -118,8 +118,9 @@ def recurring_lines(lines: DataFrame, least_documents: int) -> DataFrame:
     constant = tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "line").agg(F.collect_set("place").alias("constant"))
     split = F.split("line", " ")
     template = F.array_join(F.transform(split, lambda t, k: F.when(F.array_contains("constant", k), t).otherwise("<*>")), " ")
-    # a template with few constant tokens says little about its lines
-    solid = (F.size("constant") == F.size(split)) | ((F.size("constant") >= 4) & (F.size("constant") >= 0.7 * F.size(split)))
+    # Fields with digits are meant to vary. Where words vary too, a template with few constant tokens says little.
+    fields = F.size(F.filter(split, lambda t: t == "<*>"))
+    solid = (F.size("constant") + fields == F.size(split)) | ((F.size("constant") >= 4) & (F.size("constant") >= 0.7 * F.size(split)))
     named = distinct.join(constant, ["leaf", "line"]).where(solid).select("leaf", "line", "n", F.xxhash64(template).alias("template"))
     kept = named.groupBy("template").agg(F.sum("n").alias("lines")).where(F.col("lines") >= least_documents)
     return named.join(kept, "template").select("leaf", "line", "template")
@@ -130,7 +131,8 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 10, least_tokens
     """`docs` with the lines of recurring templates removed from `text_column`, all columns and rows kept.
 
     A template recurs if at least `least_documents` documents have it; its first line by document id and place
-    stays, and so do blank lines and any under `least_tokens` tokens. Null and empty texts stay as they are; rows equal in id
+    stays, and so do blank lines and any under `least_tokens` tokens. A template whose fields hold other words than
+    numbers needs four constant tokens and 70 % of them, as short sentences share that many by chance. Null and empty texts stay as they are; rows equal in id
     and text lose the same lines."""
     ship_package(docs.sparkSession)
     text = F.col(text_column).cast("string")
