@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traitcast.llm.components import stored
+from traitcast.llm.components import hash_sample, stored
 from traitcast.session import ship_package
 
 WINDOW = 8
@@ -177,8 +177,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     counts = stored(text_counts(docs, id_column, text_column), "counts")
     known = (labels.select(F.col(id_column).cast("long").alias("doc_id"), F.col(quality_column).alias("quality"))
              .where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")))
-    sample = (counts.join(known, "doc_id").select("quality", "doc_id", *(F.expr(f"cast({e} as double)").alias(n) for n, e in FEATURES.items()))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows).toPandas())
+    labelled = counts.join(known, "doc_id").select("quality", "doc_id", *(F.expr(f"cast({e} as double)").alias(n) for n, e in FEATURES.items()))
+    sample = hash_sample(labelled, "doc_id", sample_rows).toPandas()
     rules = learn_rules({n: sample[n].to_numpy(float) for n in FEATURES}, sample["quality"].to_numpy() == 0) if len(sample) else []
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return counts.select("doc_id", *COUNTS, failed.alias("base_failed"), (~failed & verdict(rules)).alias("kept"))
