@@ -23,7 +23,7 @@ from traitcast.operators.dictionaries import denormalize
 from traitcast.operators.transpose import to_genotypes
 from traitcast.plans import associations as A, datasets as D, evaluate as E, panels as N, predict as P, reports as R
 from traitcast.plans.runs import chosen_traits, predict_from_run, run_folder, train_run
-from traitcast.session import write_table
+from traitcast.session import output_root, work_path, write_table
 from traitcast.sources import phenotypes as ph, vcf
 from traitcast.sources.logs import log_history
 from traitcast.sources.tables import read_table
@@ -56,6 +56,25 @@ def _kinds(spark, base) -> DataFrame:
     return read_table(spark, base, "trait_config").select("trait", "kind")
 
 
+def load_files(spark: SparkSession, vcf_paths: str | list[str], sheet_paths: str | list[str], folder: str,
+               encoding: str = "UTF-8") -> DataFrame:
+    """Load VCF files and trait sheets into ``folder``, where the other jobs can start from them, and report on each.
+
+    Paths name single files or folders. Variant rows of the wrong width are listed in the table ``quarantine``."""
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+    lines = keep(vcf.read_vcf(spark, vcf_paths), "vcf_lines")
+    sheets = keep(ph.read_trait_sheets(spark, sheet_paths, encoding), "phenotype_rows")
+    headers = _headers(lines)
+    fixed = _fixed(lines, headers)
+    keep(vcf.vcf_quarantine(lines, headers, fixed), "quarantine")
+    rows = lines.select("file_name").distinct().join(fixed.groupBy("file_name").agg(
+        F.count_if("valid").alias("n_rows"), F.count_if(~F.col("valid")).alias("n_rejected")), "file_name", "left")
+    return D.file_report(rows, vcf.vcf_samples(lines, headers).select("file_name", F.col("sample_id").alias("id")),
+                         sheets.select("file_name", F.col("acid").alias("id")))
+
+
 # --- VCF ------------------------------------------------------------------------------------------
 
 def vcf_samples(spark: SparkSession, base: str) -> DataFrame:
@@ -172,11 +191,14 @@ def normalize_traits(spark: SparkSession, base: str) -> DataFrame:
     return normalize(v, fit(spark, v, _traits(spark, base)))
 
 
-def encode_traits(spark: SparkSession, base: str) -> DataFrame:
-    """Training labels for every configured trait; both dictionaries are written with the run."""
+def encode_traits(spark: SparkSession, base: str, run_id: str | None = None) -> DataFrame:
+    """Training labels for every configured trait; both dictionaries are kept in the folder of the run ``run_id``
+    (default: a new one)."""
     enc = _encoded(spark, base)
-    write_table(enc.levels, "levels")
-    write_table(enc.ranges, "ranges")
+    if output_root(spark) is not None:
+        folder = run_folder(spark, run_id or uuid.uuid4().hex[:12])
+        enc.levels.write.parquet(f"{folder}/levels")
+        enc.ranges.write.parquet(f"{folder}/ranges")
     return enc.labels
 
 
@@ -224,11 +246,11 @@ def stratified_split(spark: SparkSession, base: str, seed: int = 42) -> DataFram
     return splits.stratified_split(a, fr, seed).select("trait", "row_id", "class", "split")
 
 
-def build_training_set(spark: SparkSession, base: str, seed: int = 42, drop_orphans: bool = True) -> DataFrame:
+def build_training_set(spark: SparkSession, base: str, seed: int = 42, drop_orphans: bool = False) -> DataFrame:
     """Each trait's aligned, labelled, split rows, written as the dataset table.
 
     Labelled accessions without genotypes are written to the orphans table first; the job
-    fails on them unless ``drop_orphans`` (the stored sheets are known to hold such rows)."""
+    fails on them unless ``drop_orphans``."""
     rows, lines, traits = read_table(spark, base, "phenotype_rows"), _lines(spark, base), _traits(spark, base)
     enc = D.encode_traits(spark, rows, traits)
     lab = enc.labels.filter(F.col("label").isNotNull()).select("trait", "row_id", "acid")
@@ -238,12 +260,13 @@ def build_training_set(spark: SparkSession, base: str, seed: int = 42, drop_orph
 
 
 def training_features(spark: SparkSession, base: str, height: int = DEFAULT_MAP[0], width: int = DEFAULT_MAP[1],
-                      seed: int = 42) -> DataFrame:
+                      seed: int = 42, drop_orphans: bool = False) -> DataFrame:
     """The training and test rows of ``build_training_set`` with their samples' feature maps.
 
     Maps are built row by row as the result is read; only packed codes are stored and shuffled."""
-    genotypes = write_table(to_genotypes(_lines(spark, base)), "genotypes")
-    return D.attach_features(build_training_set(spark, base, seed), genotypes, height, width)
+    lines = _lines(spark, base)
+    genotypes = write_table(to_genotypes(lines, _headers(lines)), "genotypes")
+    return D.attach_features(build_training_set(spark, base, seed, drop_orphans), genotypes, height, width)
 
 
 def assign_batches(spark: SparkSession, base: str, batch_size: int = 20, seed: int = 42) -> DataFrame:
@@ -294,19 +317,18 @@ def _predictions(spark, base, batch_size=256):
     return P.predict(g, read_table(spark, base, "trait_models"), _traits(spark, base), batch_size)
 
 
-def predict_traits(spark: SparkSession, base: str, batch_size: int = 256) -> DataFrame:
-    """Every configured trait predicted for every genotyped sample; the CSV result file is written."""
+def predict_traits(spark: SparkSession, base: str, batch_size: int = 256, trait_names: list[str] | None = None) -> DataFrame:
+    """The named traits (default: all configured) predicted for every genotyped sample; the CSV result file is written."""
     lines = _lines(spark, base)
     headers = _headers(lines)
     fixed = _fixed(lines, headers)
     write_table(vcf.vcf_quarantine(lines, headers, fixed), "quarantine")
     write_table(P.panel_agreement(vcf.vcf_variants(lines, headers, fixed), read_table(spark, base, "panel_variants"),
                                   headers), "panel_agreement")
-    traits = _traits(spark, base)
+    traits = chosen_traits(_traits(spark, base), trait_names)
     genotypes = write_table(to_genotypes(lines, headers), "genotypes")
     preds = write_table(P.predict(genotypes, read_table(spark, base, "trait_models"), traits,
                                   batch_size), "predictions")
-    from traitcast.session import output_root
     if output_root(preds.sparkSession) is None:
         preds = preds.persist()
     root = output_root(spark)
@@ -330,7 +352,6 @@ def prediction_table(spark: SparkSession, base: str) -> DataFrame:
     order of the trait selection."""
     traits = _model_order(spark, base, _traits(spark, base))
     t = P.prediction_table(_predictions(spark, base), traits)
-    from traitcast.session import output_root
     root = output_root(spark)
     if root is not None:
         path = f"{root}/traitcast/result-{uuid.uuid4().hex[:12]}"
@@ -502,10 +523,10 @@ def best_run_per_trait(spark: SparkSession, base: str) -> DataFrame:
     return E.best_run_per_trait(best, _kinds(spark, base))
 
 
-def upsert_eval_outputs(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the logged outputs into a clean outputs table keyed by output_id."""
+def upsert_eval_outputs(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Merge the logged outputs into the clean outputs table at ``table_path`` (default: a new one), keyed by output_id."""
     from traitcast.plans.outputs import merge_outputs_job
-    return merge_outputs_job(spark, read_table(spark, base, "eval_outputs"))
+    return merge_outputs_job(spark, read_table(spark, base, "eval_outputs"), table_path)
 
 
 # --- training logs --------------------------------------------------------------------------------
@@ -617,28 +638,24 @@ def predict_run(spark: SparkSession, base: str, run_id: str, trait_names: list[s
 
 
 # --- streaming ------------------------------------------------------------------------------------
+# With the ``state_path`` of an earlier call, a job goes on where that one stopped.
 
-def _stream_root(spark, name):
-    from traitcast.session import work_path
-    return work_path(spark, name)
-
-
-def vcf_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+def vcf_stream_ingest(spark: SparkSession, base: str, state_path: str | None = None) -> DataFrame:
     """Stream the VCF line files of ``base`` into the calls table (and quarantine); returns the calls."""
     from traitcast.streaming.vcf_ingest import ingest_vcf_stream
-    job = ingest_vcf_stream(spark, base, _stream_root(spark, "vcf_stream"))
+    job = ingest_vcf_stream(spark, base, state_path or work_path(spark, "vcf_stream"))
     return job.calls(spark)
 
 
-def eval_stream_history(spark: SparkSession, base: str) -> DataFrame:
+def eval_stream_history(spark: SparkSession, base: str, state_path: str | None = None) -> DataFrame:
     """Stream the logged outputs of ``base`` into an upserted per-epoch history; returns the history."""
     from traitcast.streaming.eval_history import follow_eval_outputs
-    job = follow_eval_outputs(spark, base, _kinds(spark, base), _stream_root(spark, "eval_stream"))
+    job = follow_eval_outputs(spark, base, _kinds(spark, base), state_path or work_path(spark, "eval_stream"))
     return job.result(spark)
 
 
-def log_stream_history(spark: SparkSession, base: str) -> DataFrame:
+def log_stream_history(spark: SparkSession, base: str, state_path: str | None = None) -> DataFrame:
     """Stream the training-log lines of ``base`` into an upserted history; returns the history."""
     from traitcast.streaming.log_history import follow_training_logs
-    job = follow_training_logs(spark, base, _kinds(spark, base), _stream_root(spark, "log_stream"))
+    job = follow_training_logs(spark, base, _kinds(spark, base), state_path or work_path(spark, "log_stream"))
     return job.result(spark)

@@ -122,3 +122,21 @@ def repeated_accessions(values: DataFrame) -> DataFrame:
                                     F.min("row_id").alias("first_row_id"))
     g = g.filter(F.col("n_rows") >= 2)
     return g.select("acid", "n_rows", "n_distinct", (F.col("n_distinct") > 1).alias("conflicting"), "first_row_id")
+
+
+def file_report(vcf_rows: DataFrame, vcf_ids: DataFrame, sheet_ids: DataFrame) -> DataFrame:
+    """``file_name, kind, n_rows, n_rejected, n_samples, n_matched`` of every loaded file.
+
+    ``vcf_rows`` has n_rows and n_rejected per VCF file. The others have an ``id`` per header sample or sheet row;
+    ids match exactly, and a sheet's empty ones count as rows only."""
+    def named(ids: DataFrame) -> DataFrame:
+        return ids.filter("id <> ''").distinct()
+
+    def matched(ids: DataFrame, others: DataFrame) -> DataFrame:
+        known = others.select("id").distinct().withColumn("known", F.lit(1))
+        return ids.join(known, "id", "left").groupBy("file_name").agg(F.count(F.lit(1)).alias("n_samples"), F.count("known").alias("n_matched"))
+    in_vcf, in_sheets = named(vcf_ids), named(sheet_ids)
+    sheet_rows = sheet_ids.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    out = vcf_rows.withColumn("kind", F.lit("vcf")).join(matched(in_vcf, in_sheets), "file_name", "left").unionByName(
+        sheet_rows.withColumn("kind", F.lit("sheet")).join(matched(in_sheets, in_vcf), "file_name", "left"), allowMissingColumns=True)
+    return out.fillna(0).select("file_name", "kind", "n_rows", "n_rejected", "n_samples", "n_matched")

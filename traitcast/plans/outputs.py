@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traitcast.session import output_root
+from traitcast.session import output_root, work_path
 
 OUTPUT_COLUMNS = ["output_id", "run_name", "trait", "epoch", "phase", "batch_no", "acid", "label", "scores",
                   "logged_at"]
@@ -50,13 +50,13 @@ def merge_outputs(spark: SparkSession, batch: DataFrame, table_path: str) -> int
     return n
 
 
-def merge_outputs_job(spark: SparkSession, outputs: DataFrame) -> DataFrame:
-    """Merge ``outputs`` (one delivery) into a fresh outputs table under the shared folder and
-    return the table; without a shared folder, return the deduplicated rows."""
-    root = output_root(spark)
-    if root is None:
-        return outputs.select(*OUTPUT_COLUMNS).dropDuplicates(["output_id"])
-    import uuid
-    path = f"{root}/traitcast/outputs-{uuid.uuid4().hex[:12]}"
-    merge_outputs(spark, outputs, path)
-    return read_outputs(spark, path)
+def merge_outputs_job(spark: SparkSession, outputs: DataFrame, table_path: str | None = None) -> DataFrame:
+    """Merge ``outputs`` (one delivery) into the outputs table at ``table_path`` and return the table.
+
+    By default it is a new table under the shared folder; without one, the deduplicated rows are returned."""
+    if table_path is None:
+        if output_root(spark) is None:
+            return outputs.select(*OUTPUT_COLUMNS).dropDuplicates(["output_id"])
+        table_path = work_path(spark, "outputs")
+    merge_outputs(spark, outputs, table_path)
+    return read_outputs(spark, table_path)

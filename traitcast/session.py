@@ -70,12 +70,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/traitcast/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Cut lineage with a reliable (replicated-storage) checkpoint in the shared folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def output_root(spark: SparkSession) -> str | None:
     """The shared working folder when one is configured, else None (result tables are then
     returned without being written)."""

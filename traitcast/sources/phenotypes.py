@@ -86,6 +86,7 @@ def read_trait_sheets(spark: SparkSession, path: str | list[str], encoding: str
     if encoding.upper() not in ("UTF-8", "UTF8"):
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     raw = (spark.read.option("header", True).option("encoding", encoding).option("inferSchema", False)
+           .option("escape", '"')
            .csv(path))
     data_cols = [c for c in raw.columns]
     raw = raw.select(
