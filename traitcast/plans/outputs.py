@@ -44,7 +44,8 @@ def merge_outputs(spark: SparkSession, batch: DataFrame, table_path: str) -> int
     try:
         n = new.count()
         if n:
-            new.write.mode("append").partitionBy("run_name").parquet(table_path)
+            # few files per run, and several for a large one
+            new.hint("rebalance", "run_name").write.mode("append").partitionBy("run_name").parquet(table_path)
     finally:
         new.unpersist()
     return n
