@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Each stage takes (spark, docs, base_dir) and returns what the next one gets. All but the last return documents
-with the columns they came with.
+with the columns they came with; tables may be empty, and other columns may have any name.
+
+Null and empty texts fail the quality checks, so they leave at the first stage. Rows that share an id go together
+when a stage rejects one of them. Documents without an id pass all stages but the last, which leaves them out.
 """
 
 from __future__ import annotations
