@@ -22,6 +22,8 @@ from traitcast.operators.checkpoints import save_marks, class_score_mean
 from traitcast.operators.dictionaries import denormalize
 from traitcast.operators.transpose import to_genotypes
 from traitcast.plans import associations as A, datasets as D, evaluate as E, panels as N, predict as P, reports as R
+from traitcast.plans.selection import rank_samples, wanted_traits
+from traitcast.plans.structure import main_axes, place_samples
 from traitcast.plans.runs import chosen_traits, predict_from_run, run_folder, train_run
 from traitcast.session import output_root, work_path, write_table
 from traitcast.sources import phenotypes as ph, vcf
@@ -371,13 +373,23 @@ def prediction_quantiles(spark: SparkSession, base: str) -> DataFrame:
                     "n_samples", "mean").select("trait", "z.p", "z.q", "n_samples", "mean")
 
 
-def _by_panel(spark, base) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Samples, genotypes and variants of the VCF files, and the model panels."""
+def _typed(spark, base, keep_missing: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Samples, genotypes and variants of the VCF files."""
     lines = _lines(spark, base)
     headers = _headers(lines)
     variants = write_table(vcf.vcf_variants(lines, headers, _fixed(lines, headers)), "variants")
-    genotypes = write_table(to_genotypes(lines, headers), "genotypes")
-    return vcf.vcf_samples(lines, headers), genotypes, variants, N.model_panels(read_table(spark, base, "panel_variants"))
+    return vcf.vcf_samples(lines, headers), write_table(to_genotypes(lines, headers, keep_missing), "genotypes"), variants
+
+
+def _by_panel(spark, base) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Samples, genotypes and variants of the VCF files, and the model panels."""
+    return *_typed(spark, base), N.model_panels(read_table(spark, base, "panel_variants"))
+
+
+def _listed_variants(spark, base) -> DataFrame:
+    """``variant_key, variant_id`` of all panel variants."""
+    return read_table(spark, base, "panel_variants").select(
+        "variant_key", F.concat("chrom", F.lit("_"), F.col("pos").cast("string")).alias("variant_id"))
 
 
 def model_panel_join(spark: SparkSession, base: str, trait_names: list[str] | None = None) -> DataFrame:
@@ -401,6 +413,43 @@ def validate_models(spark: SparkSession, base: str) -> DataFrame:
                        "model_validation")
 
 
+def select_accessions(spark: SparkSession, base: str, weights: dict[str, float] | None = None,
+                      accepted: dict[str, list[str]] | None = None, k: int = 100) -> DataFrame:
+    """The ``k`` best breeding candidates among all genotyped samples, by a weighted index of predicted traits.
+
+    ``weights`` are per quantity trait, ``accepted`` levels per quality trait. Only these traits are predicted. The
+    chosen samples are also written as CSV with their predictions."""
+    weights = {"seed_protein": 1, "yield_deviation": 1} if weights is None else weights
+    accepted = {"cyst_resistance": ["R", "MR"]} if accepted is None else accepted
+    models = read_table(spark, base, "trait_models")
+    traits = wanted_traits(P.active_models(models), weights, accepted)
+    _, genotypes, variants, panels = _by_panel(spark, base)
+    _, predicted = N.predict_by_panel(genotypes, variants, panels, models, traits)
+    table = write_table(P.prediction_table(predicted, traits), "candidate_traits")
+    chosen = write_table(rank_samples(table, weights, accepted, k), "selection")
+    root = output_root(spark)
+    if root is not None:
+        P.write_prediction_csv(chosen.select("rank", "index_value", *table.columns).coalesce(1).sortWithinPartitions("rank"),
+                               f"{root}/traitcast/selection-{uuid.uuid4().hex[:12]}.csv")
+    return chosen.select("rank", "file_name", "sample_id", "index_value")
+
+
+def population_structure(spark: SparkSession, base: str, k: int = 10, axes_path: str | None = None) -> DataFrame:
+    """Each sample's place on the ``k`` main axes of genetic variation, to see groups among the samples.
+
+    The axes are written to ``axes_path`` (default: a new table), from where ``place_on_axes`` reads them."""
+    _, genotypes, variants = _typed(spark, base, keep_missing=True)
+    path = axes_path or work_path(spark, "axes")
+    main_axes(genotypes, variants, _listed_variants(spark, base), k).write.mode("errorifexists").parquet(path)
+    return write_table(place_samples(genotypes, variants, spark.read.parquet(path)), "population_structure")
+
+
+def place_on_axes(spark: SparkSession, base: str, axes_path: str) -> DataFrame:
+    """The samples of a later cohort on the axes that ``population_structure`` stored for an earlier one."""
+    _, genotypes, variants = _typed(spark, base, keep_missing=True)
+    return place_samples(genotypes, variants, spark.read.parquet(axes_path))
+
+
 def per_variant_effects(spark: SparkSession, base: str, share: float = 0.05) -> DataFrame:
     """What each variant and code adds to every stored model's scores, ranked by effect within the model."""
     return N.variant_effects(read_table(spark, base, "trait_models"),
@@ -409,14 +458,10 @@ def per_variant_effects(spark: SparkSession, base: str, share: float = 0.05) ->
 
 def variant_associations(spark: SparkSession, base: str) -> DataFrame:
     """Test of every trait against every panel variant: which variants carry signal and belong in the panel."""
-    lines, traits = _lines(spark, base), _traits(spark, base)
-    headers = _headers(lines)
-    variants = write_table(vcf.vcf_variants(lines, headers, _fixed(lines, headers)), "variants")
-    genotypes = write_table(to_genotypes(lines, headers, keep_missing=True), "genotypes")
-    listed = read_table(spark, base, "panel_variants").select(
-        "variant_key", F.concat("chrom", F.lit("_"), F.col("pos").cast("string")).alias("variant_id"))
+    samples, genotypes, variants = _typed(spark, base, keep_missing=True)
+    listed = _listed_variants(spark, base)
     panel = write_table(N.numbered(listed), "panel")
-    tests = A.variant_associations(_values(spark, base), vcf.vcf_samples(lines, headers), genotypes, variants, panel, traits)
+    tests = A.variant_associations(_values(spark, base), samples, genotypes, variants, panel, _traits(spark, base))
     return write_table(tests.join(panel, "variant_idx").join(listed, "variant_id").select(
         "trait", "variant_key", "variant_id", "n", "n_codes", "statistic", "df1", "df2", "p_value"), "associations")
 
