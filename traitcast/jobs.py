@@ -24,7 +24,8 @@ from traitcast.operators.transpose import to_genotypes
 from traitcast.plans import associations as A, datasets as D, evaluate as E, panels as N, predict as P, reports as R
 from traitcast.plans.selection import rank_samples, wanted_traits
 from traitcast.plans.structure import main_axes, place_samples
-from traitcast.plans.runs import chosen_traits, predict_from_run, run_folder, train_run
+from traitcast.plans.experiments import cohort_size_study as study_sizes, cross_validate
+from traitcast.plans.runs import chosen_traits, predict_from_run, run_folder, train_run, training_data
 from traitcast.session import output_root, work_path, write_table
 from traitcast.sources import phenotypes as ph, vcf
 from traitcast.sources.logs import log_history
@@ -682,6 +683,32 @@ def predict_run(spark: SparkSession, base: str, run_id: str, trait_names: list[s
     return predict_from_run(spark, run_folder(spark, run_id), chosen_traits(_traits(spark, base), trait_names))
 
 
+def _experiment(spark, base, trait_names, run_id, seed) -> tuple:
+    """The wanted traits, a run's folder and the training data stored there."""
+    traits = chosen_traits(_traits(spark, base), trait_names)
+    folder = run_folder(spark, run_id or uuid.uuid4().hex[:12])
+    return traits, folder, training_data(spark, _lines(spark, base), read_table(spark, base, "phenotype_rows"), traits, folder,
+                                         seed, drop_orphans=True)
+
+
+def cohort_size_study(spark: SparkSession, base: str, trait_names: list[str] | None = None,
+                      sizes: tuple[int, ...] = (2000, 5000, 8000, 10000), height: int = 206, width: int = 206,
+                      epochs: int | None = None, batch_size: int = 20, seed: int = 42, run_id: str | None = None) -> DataFrame:
+    """Train the named traits on cohorts of growing size: would genotyping more lines still help?
+
+    Every cohort is tested on the same rows; the largest one has all rows of its trait."""
+    traits, folder, data = _experiment(spark, base, trait_names, run_id, seed)
+    return study_sizes(spark, data, traits, sizes, folder, height, width, epochs, batch_size, seed)
+
+
+def cross_validate_traits(spark: SparkSession, base: str, trait_names: list[str] | None = None, k: int = 5,
+                          height: int = 206, width: int = 206, epochs: int | None = None, batch_size: int = 20, seed: int = 42,
+                          run_id: str | None = None) -> DataFrame:
+    """Predict each labelled sample with a model trained without it: how well do the traits follow from genotypes?"""
+    traits, folder, data = _experiment(spark, base, trait_names, run_id, seed)
+    return cross_validate(spark, data, traits, k, folder, height, width, epochs, batch_size, seed)
+
+
 # --- streaming ------------------------------------------------------------------------------------
 # With the ``state_path`` of an earlier call, a job goes on where that one stopped.
 
