@@ -1,5 +1,5 @@
 from traitcast.llm.html_text import extract_text, learn_weights, main_text
-from traitcast.llm.line_templates import drop_template_lines
+from traitcast.llm.line_templates import drop_template_lines, recurring_lines
 from traitcast.llm.quoted_replies import link_quotations
 
 
@@ -37,6 +37,12 @@ def test_short_templates_with_numbers_go(spark):
     assert all(got[k] == rows[k][1].split("\n")[3:] for k in range(1, 20)) and got[0] == rows[0][1].split("\n")
 
 
+def test_lines_are_not_broadcast(spark):
+    lines = spark.createDataFrame([(1, f"Line {c} of many", []) for c in "abc"], "leaf long, line string, again array<int>")
+    found = recurring_lines(lines, 2)
+    assert found.count() == 0 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 PAGE = ("<html><head><title>T x</title><script>if (a<b) '</p>'</script></head><body><header>Site name</header><nav><a href=/>Home page</a></nav>"
         "<div class='cookie-notice'>We use cookies here</div><article><h1>Big&nbsp;title &amp; more</h1><p>First  words\nof<br>text <b>bold</b>.<p>Second one."
         "<div class=ad>Buy this now</div><p>Third &lt;one&gt;.</p><form>Your mail <input></form></article><section id=comments><p>I disagree with this"

@@ -106,7 +106,8 @@ def _lines(least_tokens: int, leaves):
 def recurring_lines(lines: DataFrame, least_documents: int) -> DataFrame:
     """(leaf, line, template) for the distinct masked lines whose template has enough lines; templates are hashes.
 
-    `lines` has every document once. Several lines of a template may be of one document."""
+    `lines` has every document once. Several lines of a template may be of one document. Lines and their tokens take far
+    more memory than the stored files that Spark judges them by, so the joins are merge joins: no side is broadcast."""
     distinct = stored(lines.groupBy("leaf", "line").agg(F.count("*").alias("n")), "lines")
     tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
     # a document counts once for a token, however many of its lines have it there
@@ -115,15 +116,15 @@ def recurring_lines(lines: DataFrame, least_documents: int) -> DataFrame:
     common = (tokens.select("leaf", "place", "token", "n").union(again).groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
               .where((F.col("support") >= least_documents) & (F.col("token") != "<*>")).drop("support"))
     # the numbers of a line's constant places; the tokens there follow from the line
-    constant = tokens.join(common, ["leaf", "place", "token"]).groupBy("leaf", "line").agg(F.collect_set("place").alias("constant"))
+    constant = tokens.join(common.hint("merge"), ["leaf", "place", "token"]).groupBy("leaf", "line").agg(F.collect_set("place").alias("constant"))
     split = F.split("line", " ")
     template = F.array_join(F.transform(split, lambda t, k: F.when(F.array_contains("constant", k), t).otherwise("<*>")), " ")
     # Fields with digits are meant to vary. Where words vary too, a template with few constant tokens says little.
     fields = F.size(F.filter(split, lambda t: t == "<*>"))
     solid = (F.size("constant") + fields == F.size(split)) | ((F.size("constant") >= 4) & (F.size("constant") >= 0.7 * F.size(split)))
-    named = distinct.join(constant, ["leaf", "line"]).where(solid).select("leaf", "line", "n", F.xxhash64(template).alias("template"))
+    named = distinct.join(constant.hint("merge"), ["leaf", "line"]).where(solid).select("leaf", "line", "n", F.xxhash64(template).alias("template"))
     kept = named.groupBy("template").agg(F.sum("n").alias("lines")).where(F.col("lines") >= least_documents)
-    return named.join(kept, "template").select("leaf", "line", "template")
+    return named.join(kept.hint("merge"), "template").select("leaf", "line", "template")
 
 
 def drop_template_lines(docs: DataFrame, least_documents: int = 10, least_tokens: int = 1, id_column: str = "doc_id",
@@ -150,11 +151,11 @@ def drop_template_lines(docs: DataFrame, least_documents: int = 10, least_tokens
     repeated = stored(lines.groupBy("document").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
                       .select("document", "first"), "repeated-documents")
     once = lines.join(repeated, "document", "left").where("first is null or row = first").drop("first")
-    found = stored(once.join(recurring_lines(once, least_documents), ["leaf", "line"])
+    found = stored(once.join(recurring_lines(once, least_documents).hint("merge"), ["leaf", "line"])
                    .select("template", "doc_id", "document", F.explode("at").alias("at")), "template-lines")
     first = (found.groupBy("template", "document").agg(F.min(F.struct("doc_id", "document", "at")).alias("first"))
              .groupBy("template").agg(F.count("*").alias("documents"), F.min("first").alias("first")).where(F.col("documents") >= least_documents))
-    gone = (found.join(first, "template").where((F.col("document") != F.col("first.document")) | (F.col("at") != F.col("first.at")))
+    gone = (found.join(first.hint("merge"), "template").where((F.col("document") != F.col("first.document")) | (F.col("at") != F.col("first.at")))
             .groupBy("document").agg(F.collect_set("at").alias("gone")))
     # names that no column of `docs` can have taken
     free = "_" * (1 + max(map(len, docs.columns)))
