@@ -3,7 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 from traitcast.llm import simhash
-from traitcast.llm.simhash import near_links, simhash_classes
+from traitcast.llm.simhash import near_links, shared_cells, simhash_classes
 from traitcast.llm.components import connected_components
 
 
@@ -56,3 +56,9 @@ def test_fingerprint_follows_the_definition(spark):
         assert got[k].fingerprint == f"{want:016x}"
     assert got[1].component_id == 0
     assert simhash_classes(docs.where(F.lit(False))).count() == 0
+
+
+def test_cells_are_not_broadcast(spark):
+    cells = shared_cells(spark.createDataFrame([(1, 0), (2, 1), (3, -1)], "node long, bits long"), 2)
+    assert {r.node for r in cells.collect()} == {1, 2}
+    assert "Broadcast" not in cells._jdf.queryExecution().executedPlan().toString()

@@ -66,12 +66,10 @@ def _point(bits: Column) -> Column:
     return either.bitwiseOR(both)
 
 
-def near_links(points: DataFrame, max_bits: int) -> DataFrame:
-    """Links (a, b) between `points` (node long, bits long; distinct bits) that differ in at most `max_bits` bits.
+def shared_cells(points: DataFrame, max_bits: int) -> DataFrame:
+    """(cell, node, bits, size) of every cell with two or more `points`; those within `max_bits` bits share one.
 
-    Connects exactly the fingerprints that such links connect; in crowded cells not every pair is listed."""
-    if not 0 <= max_bits <= 2:
-        raise ValueError("max_bits must be between 0 and 2")
+    Each point has up to 15 cells, so they take far more memory than the stored points: a merge join, not a broadcast."""
     groups = max_bits + 4
     edges = [round(k * 32 / groups) * SEGMENT_BITS for k in range(groups + 1)]
     masks = []
@@ -81,7 +79,16 @@ def near_links(points: DataFrame, max_bits: int) -> DataFrame:
     cells = points.select("node", "bits", F.explode(F.array(*(
         F.xxhash64(F.lit(k), _point(F.col("bits")).bitwiseAND(F.lit(m))) for k, m in enumerate(masks)))).alias("cell"))
     sizes = cells.groupBy("cell").agg(F.count("*").alias("size")).where("size > 1")
-    shared = stored(cells.join(sizes, "cell"), "cells")
+    return cells.join(sizes.hint("merge"), "cell")
+
+
+def near_links(points: DataFrame, max_bits: int) -> DataFrame:
+    """Links (a, b) between `points` (node long, bits long; distinct bits) that differ in at most `max_bits` bits.
+
+    Connects exactly the fingerprints that such links connect; in crowded cells not every pair is listed."""
+    if not 0 <= max_bits <= 2:
+        raise ValueError("max_bits must be between 0 and 2")
+    shared = stored(shared_cells(points, max_bits), "cells")
     small = shared.where(F.col("size") <= PAIR_CELL)
     pairs = (small.select("cell", "node", "bits").join(
         small.select("cell", F.col("node").alias("other"), F.col("bits").alias("other_bits")), "cell")
@@ -104,7 +111,7 @@ def _links_by_values_between(points: DataFrame, max_bits: int) -> DataFrame:
         return (values.groupBy("value").agg(F.min("node").alias("b"), F.collect_set("node").alias("nodes"))
                 .where(F.size("nodes") > 1).select(F.explode("nodes").alias("a"), "b").where("a != b"))
     other = values.select("value", F.col("node").alias("other"), F.col("bits").alias("other_bits"))
-    return (values.join(other, "value")
+    return (values.join(other.hint("merge"), "value")
             .where((F.col("node") > F.col("other")) & (F.bit_count(F.col("bits").bitwiseXOR(F.col("other_bits"))) <= max_bits))
             .select(F.col("node").alias("a"), F.col("other").alias("b")))
 
