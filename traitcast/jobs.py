@@ -15,11 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traitcast.functions.genotype import feature_map, is_missing_call, resize_codes as resize_expr
+from traitcast.functions.genotype import is_missing_call, resize_codes as resize_expr
 from traitcast.functions.scores import argmax
 from traitcast.operators import alignment, metrics as M, splits
 from traitcast.operators.checkpoints import save_marks, class_score_mean
 from traitcast.operators.dictionaries import denormalize
+from traitcast.operators.feature_maps import feature_maps as maps_of
 from traitcast.operators.transpose import to_genotypes
 from traitcast.plans import associations as A, datasets as D, evaluate as E, panels as N, predict as P, reports as R
 from traitcast.plans.selection import rank_samples, wanted_traits
@@ -146,7 +147,7 @@ def feature_maps(spark: SparkSession, base: str, height: int = DEFAULT_MAP[0], w
     """Each sample's channel-first three-channel feature map at H x W."""
     lines = _lines(spark, base)
     g = to_genotypes(lines, _headers(lines)).filter(F.col("n_variants") > 0)
-    return g.select("file_name", "sample_id", feature_map(F.col("codes"), height, width).alias("features"))
+    return maps_of(g, height, width)
 
 
 def panel_agreement(spark: SparkSession, base: str) -> DataFrame:
