@@ -1,5 +1,7 @@
 """Panel order, training batches, stored runs and prediction from them."""
 
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +11,7 @@ from traitcast.operators.alignment import OrphanLabelsError
 from traitcast.operators.panel import absent_variants, panel_codes, shared_panel
 from traitcast.plans.runs import chosen_traits, predict_from_run, train_run
 from traitcast.plans.training import minibatches, train_epoch, xavier_head
-from traitcast.session import work_path
+from traitcast.session import delete_made, work_path
 from traitcast.sources.phenotypes import Trait
 
 # Made up for these tests: 60 samples whose trait values follow their calls at the first variant.
@@ -85,6 +87,24 @@ def test_run_is_stored_and_predicts_in_its_own_units(spark):
         train_run(spark, vcf, sheets, TRAITS, folder, height=2, width=2)
 
 
+def collected(spark, monkeypatch):
+    """The size of every result that reaches the driver from now on."""
+    sizes, kind = [], type(spark.range(1))
+    collect = kind.collect
+
+    def measured(df):
+        rows = collect(df)
+        sizes.append(len(pickle.dumps([tuple(r) for r in rows])))
+        return rows
+    monkeypatch.setattr(kind, "collect", measured)
+    return sizes
+
+
+def test_only_folders_made_here_are_deleted(spark, tmp_path):
+    with pytest.raises(ValueError, match="not made here"):
+        delete_made(spark, str(tmp_path), "table")
+
+
 def test_labels_without_genotypes_fail_the_run(spark):
     vcf, sheets = cohort(spark, orphan=True)
     with pytest.raises(OrphanLabelsError, match="nobody"):
