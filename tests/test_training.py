@@ -1,6 +1,7 @@
 """Panel order, training batches, stored runs and prediction from them."""
 
 import pickle
+import uuid
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ from pyspark.sql import functions as F
 
 from traitcast.operators.alignment import OrphanLabelsError
 from traitcast.operators.panel import absent_variants, panel_codes, shared_panel
-from traitcast.plans.runs import chosen_traits, predict_from_run, train_run
-from traitcast.plans.training import minibatches, train_epoch, xavier_head
+from traitcast.plans.runs import chosen_traits, predict_from_run, train_run, training_data
+from traitcast.plans.training import fit_heads, minibatches, train_epoch, xavier_head
 from traitcast.session import delete_made, work_path
 from traitcast.sources.phenotypes import Trait
 
@@ -87,6 +88,24 @@ def test_run_is_stored_and_predicts_in_its_own_units(spark):
         train_run(spark, vcf, sheets, TRAITS, folder, height=2, width=2)
 
 
+def jobs_of(spark, work):
+    """Number of Spark jobs that ``work`` starts."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "")
+    try:
+        work()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_an_epoch_takes_few_jobs(spark):
+    data = training_data(spark, *cohort(spark), TRAITS, work_path(spark, "run"))
+    one, five = (jobs_of(spark, lambda: fit_heads(spark, data.dataset, data.genotypes, TRAITS, data.n_outputs, 2, 2,
+                                                  {t.name: n for t in TRAITS}, 5)) for n in (1, 5))
+    assert five - one <= 4 * 3
+
+
 def collected(spark, monkeypatch):
     """The size of every result that reaches the driver from now on."""
     sizes, kind = [], type(spark.range(1))
