@@ -119,6 +119,16 @@ def collected(spark, monkeypatch):
     return sizes
 
 
+def test_a_run_keeps_its_weights_out_of_the_driver(spark, monkeypatch):
+    vcf, sheets = cohort(spark)
+    sizes = collected(spark, monkeypatch)
+    folder = work_path(spark, "run")
+    train_run(spark, vcf, sheets, TRAITS, folder, height=60, width=60, batch_size=5)
+    head = 3 * 60 * 60
+    assert {len(r["weights"]) // r["n_outputs"] for r in spark.read.parquet(f"{folder}/models").toArrow().to_pylist()} == {head}
+    assert sizes and max(sizes) < 8 * head
+
+
 def test_only_folders_made_here_are_deleted(spark, tmp_path):
     with pytest.raises(ValueError, match="not made here"):
         delete_made(spark, str(tmp_path), "table")
