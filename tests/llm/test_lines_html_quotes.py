@@ -1,3 +1,5 @@
+import re
+
 from traitcast.llm.html_text import extract_text, learn_weights, main_text
 from traitcast.llm.line_templates import drop_template_lines, recurring_lines
 from traitcast.llm.quoted_replies import link_quotations
@@ -49,6 +51,14 @@ PAGE = ("<html><head><title>T x</title><script>if (a<b) '</p>'</script></head><b
         "</section><aside>Other news items</aside><footer>&copy; us</footer></body></html>")
 
 
+def test_tokens_travel_without_their_line(spark):
+    lines = spark.range(40).selectExpr("1L leaf", "concat('the same words stand in line ', id % 2) line", "id document", "cast(array() as array<int>) again")
+    found = recurring_lines(lines, 20)
+    assert sorted(r.line[-1] for r in found.collect()) == ["0", "1"]
+    sent = re.findall(r"Generate posexplode.*?\), \[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert sent and not any("line" in columns for columns in sent)
+
+
 def test_article_text(spark):
     # made-up pages
     want = "Big title & more\nFirst words of text bold.\nSecond one.\nThird <one>."

@@ -108,21 +108,22 @@ def recurring_lines(lines: DataFrame, least_documents: int) -> DataFrame:
 
     `lines` has every document once. Several lines of a template may be of one document. Lines and their tokens take far
     more memory than the stored files that Spark judges them by, so the joins are merge joins: no side is broadcast."""
-    distinct = stored(lines.groupBy("leaf", "line").agg(F.count("*").alias("n")), "lines")
-    tokens = distinct.select("leaf", "line", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
+    distinct = stored(lines.groupBy("leaf", "line").agg(F.count("*").alias("n")).withColumn("number", F.monotonically_increasing_id()), "lines")
+    # tokens carry their line's number, as the line itself would cross the network once for each of its tokens
+    tokens = distinct.select("number", "leaf", "n", F.posexplode(F.split("line", " ")).alias("place", "token"))
     # a document counts once for a token, however many of its lines have it there
     again = (lines.where(F.size("again") > 0).select("leaf", F.split("line", " ").alias("tokens"), F.explode("again").alias("place"))
              .select("leaf", "place", F.get("tokens", F.col("place")).alias("token"), F.lit(-1).cast("long").alias("n")))
     common = (tokens.select("leaf", "place", "token", "n").union(again).groupBy("leaf", "place", "token").agg(F.sum("n").alias("support"))
               .where((F.col("support") >= least_documents) & (F.col("token") != "<*>")).drop("support"))
     # the numbers of a line's constant places; the tokens there follow from the line
-    constant = tokens.join(common.hint("merge"), ["leaf", "place", "token"]).groupBy("leaf", "line").agg(F.collect_set("place").alias("constant"))
+    constant = tokens.join(common.hint("merge"), ["leaf", "place", "token"]).groupBy("number").agg(F.collect_set("place").alias("constant"))
     split = F.split("line", " ")
     template = F.array_join(F.transform(split, lambda t, k: F.when(F.array_contains("constant", k), t).otherwise("<*>")), " ")
     # Fields with digits are meant to vary. Where words vary too, a template with few constant tokens says little.
     fields = F.size(F.filter(split, lambda t: t == "<*>"))
     solid = (F.size("constant") + fields == F.size(split)) | ((F.size("constant") >= 4) & (F.size("constant") >= 0.7 * F.size(split)))
-    named = distinct.join(constant.hint("merge"), ["leaf", "line"]).where(solid).select("leaf", "line", "n", F.xxhash64(template).alias("template"))
+    named = distinct.join(constant.hint("merge"), "number").where(solid).select("leaf", "line", "n", F.xxhash64(template).alias("template"))
     kept = named.groupBy("template").agg(F.sum("n").alias("lines")).where(F.col("lines") >= least_documents)
     return named.join(kept.hint("merge"), "template").select("leaf", "line", "template")
 
