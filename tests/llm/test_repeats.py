@@ -1,9 +1,10 @@
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
-from traitcast.llm.byte_repeats import remove_repeated_bytes
+from traitcast.llm.byte_repeats import least_pieces, remove_repeated_bytes
 from traitcast.llm.suffix_groups import suffix_array
 from traitcast.llm.word_repeats import remove_repeated_words
 
@@ -79,3 +80,9 @@ def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_bytes(docs).count() == 0
     assert remove_repeated_words(docs).count() == 0
+
+
+def test_least_pieces_take_the_first_of_equals():
+    hashes = np.random.default_rng(6).integers(0, 9, 300).astype(np.uint64) << np.uint64(48)
+    got = least_pieces(hashes, 35)
+    assert got.tolist() == [i + int(np.argmin(hashes[i:i + 35])) for i in range(len(hashes) - 34)]

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from traitcast.llm.repeats import Scheme, mix, remove_repeats, sliding_least
+from traitcast.llm.repeats import Scheme, mix, remove_repeats
 from traitcast.llm.suffix_groups import suffix_array
 
 PIECE = 16
@@ -46,6 +46,18 @@ def piece_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
+def least_pieces(hashes: np.ndarray, span: int) -> np.ndarray:
+    """Place of the smallest of every `span` neighbours, the first one if several agree in their upper 48 bits.
+
+    The place takes the lower 16 bits, so that one minimum finds both. There may be up to 65,536 hashes."""
+    least, done = hashes & np.uint64(0xFFFFFFFFFFFF0000) | np.arange(len(hashes), dtype=np.uint64), 1
+    while done < span:
+        step = min(done, span - done)
+        least = np.minimum(least[:-step], least[step:])
+        done += step
+    return (least & np.uint64(0xFFFF)).astype(np.int64)
+
+
 class ByteScheme(Scheme):
     def __init__(self, width: int):
         if width < PIECE:
@@ -70,8 +82,9 @@ class ByteScheme(Scheme):
         out, place = np.zeros(len(raw) - self.width + 1, np.uint64), np.zeros(len(raw) - self.width + 1, np.int64)
         step = _CHUNK // 4
         for at in range(0, len(out), step):
-            low, where = sliding_least(piece_hashes(raw[at:at + step + self.width - 1], PIECE), self.width - PIECE + 1)
-            out[at:at + step], place[at:at + step] = low, where + at
+            hashes = piece_hashes(raw[at:at + step + self.width - 1], PIECE)
+            where = least_pieces(hashes, self.width - PIECE + 1)
+            out[at:at + step], place[at:at + step] = hashes[where], where + at
         return out, place
 
     def window_hashes(self, data, starts, ends):
@@ -100,7 +113,8 @@ class ByteScheme(Scheme):
         return list(zip(text.tolist(), (start[long] - base).tolist(), (end[long] - base).tolist()))
 
     def smallest_ids(self, texts, keys, ids):
-        out = [np.full(self.windows(t), i, np.int64) for t, i in zip(texts, ids)]
+        n = [self.windows(t) for t in texts]
+        out = np.split(np.repeat(np.array(ids, np.int64), n), np.cumsum(n)[:-1])
         # equal stretches are sorted once, with their smallest id
         places: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
         for k, a, b in self._stretches(texts):

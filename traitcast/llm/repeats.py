@@ -161,15 +161,16 @@ def _runs(scheme: Scheme, data: bytes, text_ends: np.ndarray):
     if n <= 0:
         return None
     owner = np.repeat(np.arange(len(text_ends)), np.diff(np.r_[0, np.searchsorted(starts, text_ends)]))
-    inside = np.flatnonzero(owner[:n] == owner[scheme.width - 1:])
-    if not len(inside):
+    inside = owner[:n] == owner[scheme.width - 1:]
+    if not inside.any():
         return None
     names = scheme.names(data, starts, ends)
     keys, place = scheme.keys(data, names)
-    keys, place, owner = keys[inside], place[inside], owner[inside]
-    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (place[1:] != place[:-1]) | (owner[1:] != owner[:-1])])
-    last = inside[np.r_[first[1:], len(inside)] - 1] + 1
-    keys, place, owner, first = keys[first], place[first], owner[first], inside[first]
+    # windows of two texts never stand for one place
+    first = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]) | (place[1:] != place[:-1]) | (inside[1:] != inside[:-1])])
+    last = np.r_[first[1:], n][inside[first]]
+    first = first[inside[first]]
+    keys, place, owner = keys[first], place[first], owner[first]
     # a window has half its units before the place, or the other half and one more from there on
     sums, half = np.r_[np.uint64(0), np.cumsum(names)], scheme.width // 2
     before = mix(sums[place] - sums[np.maximum(place - half, 0)])
@@ -359,14 +360,24 @@ def _compare(scheme: Scheme) -> Callable:
         texts = list(number)
         keys = np.fromiter((k for k, _ in texts), np.uint64, len(texts))
         _, group, sizes = np.unique(keys, return_inverse=True, return_counts=True)
-        # windows of text k have smallest ids value[begin[k]:end[k]] in runs that start at window offset[...]
-        runs: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        # windows starts[r] to stops[r] of a text have the smallest id value[r], in its runs from run_from[k] on
+        run_from, n_runs = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         several = np.flatnonzero(sizes[group] > 1)
-        several = several[np.argsort(group[several], kind="stable")].tolist()
-        for k, ids in zip(several, scheme.smallest_ids([texts[k][1] for k in several], [texts[k][0] for k in several],
-                                                       [smallest[k] for k in several]) if several else []):
-            start = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-            runs[k] = (np.r_[start, len(ids)], ids[start])
+        several = several[np.argsort(group[several], kind="stable")]
+        if len(several):
+            least = scheme.smallest_ids([texts[k][1] for k in several.tolist()], [texts[k][0] for k in several.tolist()],
+                                        [smallest[k] for k in several.tolist()])
+            ends = np.cumsum([len(x) for x in least])
+            least = np.concatenate(least)
+            new = np.r_[True, least[1:] != least[:-1]]
+            new[ends[:-1]] = True
+            starts = np.flatnonzero(new)
+            value, stops = least[starts], np.r_[starts[1:], len(least)]
+            run_ends = np.searchsorted(starts, ends)
+            n_runs[several] = np.diff(np.r_[0, run_ends])
+            run_from[several] = run_ends - n_runs[several]
+            base = np.repeat(np.r_[0, ends[:-1]], n_runs[several])
+            starts, stops = starts - base, stops - base
         alone = np.array([scheme.windows(t) if sizes[g] == 1 else 0 for (_, t), g in zip(texts, group.tolist())], np.int64)
         least = np.array(smallest, np.int64)
         out = {"block_id": [], "first": [], "last": []}
@@ -374,15 +385,14 @@ def _compare(scheme: Scheme) -> Callable:
             whole = (alone[text] > 0) & (least[text] < ids)
             a, b = [windows[whole]], [windows[whole] + alone[text[whole]]]
             rest = np.flatnonzero(alone[text] == 0)
-            extra = []
-            for i, k in zip(rest.tolist(), text[rest].tolist()):
-                bound, value = runs[k]
-                if len(value) == 1 and value[0] >= ids[i]:
-                    continue
-                extra += [(windows[i] + bound[j], windows[i] + bound[j + 1]) for j in np.flatnonzero(value < ids[i]).tolist()]
-            if extra:
-                a.append(np.array(extra)[:, 0])
-                b.append(np.array(extra)[:, 1])
+            if len(rest):
+                times = n_runs[text[rest]]
+                r = np.repeat(run_from[text[rest]] - np.cumsum(times) + times, times) + np.arange(times.sum())
+                rest = np.repeat(rest, times)
+                lower = value[r] < ids[rest]
+                r, rest = r[lower], rest[lower]
+                a.append(windows[rest] + starts[r])
+                b.append(windows[rest] + stops[r])
             first, last = np.concatenate(a), np.concatenate(b)
             if len(first):
                 out["block_id"].append(block)
